@@ -102,7 +102,8 @@ def document_vectors(docs: DataFrame, vectors: DataFrame, dim: int, key: str = "
     means = hits.groupBy(key).agg(Summarizer.mean(F.col("_v")).alias("_m"))
     zeros = F.array_repeat(F.lit(0.0), dim)
     return (docs.select(key, *keep).join(means, key, "left")
-            .select(key, *keep, F.coalesce(vector_to_array("_m"), zeros).alias("features")))
+            .select(key, *keep, F.when(F.col("_m").isNotNull(), vector_to_array("_m")).otherwise(zeros)
+                    .alias("features")))
 
 
 def vector_dimension(vectors: DataFrame, vec: str = "vec") -> int:

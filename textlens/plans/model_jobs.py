@@ -12,9 +12,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.operators import corpus, evaluation, features, naive_bayes, scoring, split, text_prep
+from pyspark.ml.functions import array_to_vector
+
+from textlens.operators import corpus, evaluation, features, linear, models, naive_bayes, scoring, split, text_prep
+from textlens.operators import sketches, word2vec
+from textlens.plans import corpus_jobs, text_jobs
+from textlens.sources import reports
 from textlens.sources import models as model_io
-from textlens.sources.tables import Dictionaries, reviews, table_path
+from textlens.sources.tables import WORD_VECTORS, Dictionaries, read_table, reviews, table_path
 from textlens.storage import checkpointed, dataset_folder
 
 
@@ -149,3 +154,194 @@ def explain_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, rank, term, impact, abs_impact: the ten strongest naive Bayes terms per test review."""
     data = TrainingData(spark, tables_dir)
     return scoring.explain_terms(data.weights_of("test"), data.naive_bayes_linear)
+
+
+# ---------------------------------------------------------------- fitted models
+
+class ModelRun(TrainingData):
+    """TrainingData plus the fitted classifiers of both feature sets."""
+
+    @cached_property
+    def folds(self) -> DataFrame:
+        return split.calibration_folds(self.split).select("doc_id", "fold")
+
+    @cached_property
+    def train_vectors(self) -> DataFrame:
+        return checkpointed(self.vectors("train").join(self.folds, "doc_id"))
+
+    @cached_property
+    def test_vectors(self) -> DataFrame:
+        return checkpointed(self.vectors("test"))
+
+    @cached_property
+    def logistic(self) -> DataFrame:
+        """Coefficient table of the TF-IDF logistic regression."""
+        coef, b = linear.fit_logistic(self.train_vectors, self.n_train)
+        return checkpointed(models.coefficient_table(self.spark, self.vocab, coef, b))
+
+    @cached_property
+    def svm(self) -> DataFrame:
+        """Coefficient table of the TF-IDF squared-hinge SVM fitted on all training rows."""
+        rows = checkpointed(linear.svm_rows(self.train_vectors))
+        coef, b = linear.fit_squared_hinge_svm(rows, self.vocab_size)
+        return checkpointed(models.coefficient_table(self.spark, self.vocab, coef, b))
+
+    def calibrated_svm_scores(self) -> DataFrame:
+        margins = models.sparse_margins(self.weights, self.vocab)
+        return models.calibrated_svm(self.train_vectors, self.test_vectors, self.vocab_size, margins)
+
+    def forest(self):
+        return models.random_forest(self.train_vectors, self.test_vectors)
+
+    # Word2Vec features
+    @cached_property
+    def word2vec(self):
+        return word2vec.fit(self.rows("train"))
+
+    @cached_property
+    def word_vectors(self) -> DataFrame:
+        return checkpointed(word2vec.vectors(self.word2vec))
+
+    @cached_property
+    def pooled(self) -> DataFrame:
+        pooled = features.document_vectors(self.docs, self.word_vectors.withColumnRenamed("vector", "vec"),
+                                           word2vec.VECTOR_SIZE, keep=("label", "subset"))
+        return checkpointed(pooled.select("doc_id", "label", "subset",
+                                          array_to_vector("features").alias("features")))
+
+    @cached_property
+    def w2v_train(self) -> DataFrame:
+        return checkpointed(self.pooled.where(F.col("subset") == "train").drop("subset").join(self.folds, "doc_id"))
+
+    @cached_property
+    def w2v_test(self) -> DataFrame:
+        return checkpointed(self.pooled.where(F.col("subset") == "test").drop("subset"))
+
+    def w2v_scores(self) -> dict[str, DataFrame]:
+        """Test predictions (doc_id, label, prediction) of the three word-vector models."""
+        coef, b = linear.fit_logistic(self.w2v_train, self.n_train)
+        lr = scoring.with_probability(models.dense_margins(coef, b, self.w2v_test))
+        svm = models.calibrated_svm(self.w2v_train, self.w2v_test, word2vec.VECTOR_SIZE, models.dense_margins)
+        rf_model, rf = models.random_forest(self.w2v_train, self.w2v_test)
+        self.w2v_forest_model = rf_model
+        self.w2v_linear = (coef, b)
+        return {"Word2Vec + Logistic Regression": lr, "Word2Vec + SVM": svm, "Word2Vec + Random Forest": rf}
+
+
+def _score_rows(scores: dict[str, DataFrame]) -> DataFrame:
+    """model, model_order and the four rounded scores for each named prediction table."""
+    parts = [s.select(F.lit(name).alias("model"), "label", "prediction") for name, s in scores.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    board = evaluation.leaderboard(evaluation.confusion_counts(union, by=("model",)), by=("model",))
+    return board.select("model", "model_order", "accuracy", "precision", "recall", "f1_score")
+
+
+def logistic_regression_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """term_id, term, coef, intercept of the TF-IDF logistic regression; saved for scoring."""
+    run = ModelRun(spark, tables_dir)
+    model_io.save_weights(run.logistic, run.models_dir, "tfidf_logistic_regression")
+    return run.logistic.select("term_id", "term", "coef", "intercept")
+
+
+def logistic_regression_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, label, margin, probability, prediction, confidence of every test review."""
+    run = ModelRun(spark, tables_dir)
+    return run.score_linear(run.logistic).select("doc_id", "label", "margin", "probability", "prediction", "confidence")
+
+
+def linear_svm_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """term_id, term, coef, intercept of the squared-hinge SVM on all training rows."""
+    run = ModelRun(spark, tables_dir)
+    model_io.save_weights(run.svm, run.models_dir, "tfidf_svm")
+    return run.svm.select("term_id", "term", "coef", "intercept")
+
+
+def calibrated_svm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, label, probability, prediction of the 3-fold calibrated SVM on the test rows."""
+    return ModelRun(spark, tables_dir).calibrated_svm_scores()
+
+
+def random_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, label, probability, prediction of the 200-tree forest on the test rows."""
+    _, scored = ModelRun(spark, tables_dir).forest()
+    return scored
+
+
+def document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """doc_id, features: every review's mean saved word vector."""
+    prepared = text_prep.preprocess(reviews(spark, tables_dir), Dictionaries.load(spark, tables_dir))
+    vectors = read_table(spark, tables_dir, WORD_VECTORS)
+    return features.document_vectors(prepared, vectors, features.vector_dimension(vectors))
+
+
+def train_word2vec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """word, vector: skip-gram vectors of the training tokens; saved with the model bundle."""
+    run = ModelRun(spark, tables_dir)
+    model_io.save_table(run.word_vectors, run.models_dir, "word_vectors")
+    return run.word_vectors
+
+
+def word2vec_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three word-vector models' scores on the test rows."""
+    return _score_rows(ModelRun(spark, tables_dir).w2v_scores())
+
+
+def approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """rank, term, est_df: the 1,000 most widespread training terms from a frequent-items sketch."""
+    data = TrainingData(spark, tables_dir)
+    pairs = data.counts.where(F.col("subset") == "train").select("doc_id", "term")
+    return sketches.approx_document_frequency(pairs, data.n_train)
+
+
+def train_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training run: both feature sets, seven models, reports and saved models.
+
+    Saves the vocabulary, lemma tables, word vectors, each model as
+    tfidf_<name> or w2v_<name>, the evaluation, best-model and dataset
+    statistics reports and the 500-row sample, and returns the leaderboard.
+    """
+    run = ModelRun(spark, tables_dir)
+    scores: dict[str, DataFrame] = {}
+    scores["TF-IDF + Naive Bayes"] = run.score_linear(run.naive_bayes_linear)
+    scores["TF-IDF + Logistic Regression"] = run.score_linear(run.logistic)
+    scores["TF-IDF + SVM"] = run.calibrated_svm_scores()
+    rf_model, scores["TF-IDF + Random Forest"] = run.forest()
+    scores.update(run.w2v_scores())
+    predictions = [s.select(F.lit(name).alias("model"), "doc_id", "label", "prediction") for name, s in scores.items()]
+    union = predictions[0]
+    for p in predictions[1:]:
+        union = union.unionByName(p)
+    union = checkpointed(union)
+    _save_run(run, rf_model, union)
+    board = evaluation.leaderboard(evaluation.confusion_counts(union, by=("model",)), by=("model",))
+    return board.select("model", "model_order", "accuracy", "precision", "recall", "f1_score")
+
+
+def _save_run(run: "ModelRun", rf_model, predictions: DataFrame) -> None:
+    d = run.models_dir
+    model_io.save_table(run.vocab, d, "vocabulary")
+    model_io.save_table(run.dicts.lexicon, d, "lemma_lexicon")
+    model_io.save_table(run.dicts.exceptions, d, "lemma_exceptions")
+    model_io.save_table(run.dicts.stop, d, "stop_words")
+    model_io.save_table(run.word_vectors, d, "word_vectors")
+    model_io.save_weights(run.naive_bayes_linear, d, "tfidf_naive_bayes")
+    model_io.save_weights(run.logistic, d, "tfidf_logistic_regression")
+    model_io.save_weights(run.svm, d, "tfidf_svm")
+    rf_model.write().overwrite().save(f"{d}/tfidf_random_forest")
+    run.word2vec.write().overwrite().save(f"{d}/w2v_model")
+    coef, b = run.w2v_linear
+    model_io.save_table(run.spark.createDataFrame([(i, float(c), float(b)) for i, c in enumerate(coef)],
+                                                  "dim int, coef double, intercept double"), d, "w2v_logistic_regression")
+    run.w2v_forest_model.write().overwrite().save(f"{d}/w2v_random_forest")
+    with_run = predictions.withColumn("run_id", F.lit(0).cast("bigint"))
+    counts = evaluation.confusion_counts(with_run).persist()
+    board = evaluation.leaderboard(counts)
+    docs = evaluation.evaluation_documents(board, counts, evaluation.classification_report(counts))
+    reports.write_json_documents(docs.select("json"), f"{d}/reports/{reports.EVALUATION}")
+    best = evaluation.best_models(board).select(F.to_json(F.struct("best_model", "f1_score", "accuracy")).alias("json"))
+    reports.write_json_documents(best, f"{d}/reports/{reports.BEST_MODEL}")
+    text_jobs.corpus_statistics(run.spark, run.tables_dir)
+    corpus_jobs.export_review_sample(run.spark, run.tables_dir)
+    counts.unpersist()
