@@ -10,6 +10,7 @@ bucket only. MD5 spreads rows evenly over buckets whatever the data.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,19 +37,21 @@ def ranked_within_label(df: DataFrame, seed: int = 42, key: str = "doc_id",
 
 
 def test_quotas(class_counts: dict[int, int], test_size: float = 0.2) -> dict[int, int]:
-    """Test rows per label: ceil(test_size * N) shared by largest remainder.
+    """Test rows per label: T = ceil(test_size * N) shared by largest remainder.
 
     Each label gets floor(T * n_c / N); the rows still missing go one each to
-    the labels with the largest remainder, ties to the smaller label.
+    the labels with the largest remainder, ties to the smaller label. The
+    arithmetic is exact, on integers and fractions.
     """
     n = sum(class_counts.values())
     if n == 0:
         return {c: 0 for c in class_counts}
-    t = math.ceil(test_size * n)
-    exact = {c: t * k / n for c, k in class_counts.items()}
-    quota = {c: math.floor(v) for c, v in exact.items()}
+    share = Fraction(str(test_size))
+    t = math.ceil(share * n)
+    quota = {c: (t * k) // n for c, k in class_counts.items()}
+    remainder = {c: (t * k) % n for c, k in class_counts.items()}
     missing = t - sum(quota.values())
-    for c in sorted(class_counts, key=lambda c: (-(exact[c] - quota[c]), c))[:missing]:
+    for c in sorted(class_counts, key=lambda c: (-remainder[c], c))[:missing]:
         quota[c] += 1
     return quota
 
