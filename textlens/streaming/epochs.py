@@ -20,10 +20,12 @@ from textlens.storage import exists
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
-    A folder is used as it is. A single Parquet file is named through a glob
+    A folder or a glob is used as it is. A single Parquet file is named through a glob
     that matches only it, because the stream source takes a plain path as
     the base folder of its partitions.
     """
+    if any(ch in path for ch in "*?[{"):
+        return path
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
