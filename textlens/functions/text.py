@@ -122,3 +122,13 @@ def token_preview(tokens: Column | str, n: int = 20) -> Column:
     t = _col(tokens)
     return F.concat(F.array_join(F.slice(t, 1, n), ", "),
                     F.when(F.size(t) > n, F.lit("...")).otherwise(F.lit("")))
+
+
+def elements(df, array_col: Column | str, alias: str, *keep: str):
+    """One row per element of ``array_col`` with the ``keep`` columns; empty arrays give no row.
+
+    Written as an outer explode plus a null filter: a plain explode makes the
+    optimizer infer a non-empty filter on the array and push it below the
+    preceding shuffle, which evaluates the whole array expression twice.
+    """
+    return df.select(*keep, F.explode_outer(_col(array_col)).alias(alias)).where(F.col(alias).isNotNull())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textlens.functions.text import elements
 from textlens.operators.stats import rank_top
 
 
@@ -51,12 +52,12 @@ def cloud_terms(docs: DataFrame, stop: list[str], k: int = 200, threshold: float
     def is_stop(t: Column) -> Column:
         return F.array_contains(stopped, t)
 
-    words = rows.select("label", F.explode(F.filter("tokens", lambda t: ~is_stop(t))).alias("word"))
+    words = elements(rows, F.filter("tokens", lambda t: ~is_stop(t)), "word", "label")
     n = F.size("tokens")
     pairs_arr = F.when(n > 1, F.filter(
         F.zip_with(F.slice("tokens", 1, n - 1), F.slice("tokens", 2, n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
         lambda p: ~is_stop(p["a"]) & ~is_stop(p["b"])))
-    pairs = rows.select("label", F.explode(pairs_arr).alias("p")).select(
+    pairs = elements(rows, pairs_arr, "p", "label").select(
         "label", F.concat(F.col("p.a"), F.lit(" "), F.col("p.b")).alias("pair"))
 
     raw_words = words.groupBy("label", "word").agg(F.count(F.lit(1)).alias("c"))

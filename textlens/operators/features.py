@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from textlens.functions.text import elements
 from textlens.storage import collect_bounded
 
 # Word-vector tables up to this many words are broadcast to every task.
@@ -32,7 +33,7 @@ def terms(tokens: str = "tokens", min_length: int = 2) -> "F.Column":
 
 def ngram_counts(docs: DataFrame, key: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (key, term) occurring in the row's tokens, with ``tf``."""
-    return (docs.select(key, *keep, F.explode(terms()).alias("term"))
+    return (elements(docs, terms(), "term", key, *keep)
             .groupBy(key, "term").agg(*[F.first(c).alias(c) for c in keep], F.count(F.lit(1)).alias("tf")))
 
 
@@ -98,7 +99,7 @@ def document_vectors(docs: DataFrame, vectors: DataFrame, dim: int, key: str = "
     table = vectors.select(F.col(word).alias("token"), array_to_vector(F.col(vec)).alias("_v"))
     if n_words <= BROADCAST_VECTOR_LIMIT:
         table = F.broadcast(table)
-    hits = docs.select(key, F.explode("tokens").alias("token")).join(table, "token")
+    hits = elements(docs, "tokens", "token", key).join(table, "token")
     means = hits.groupBy(key).agg(Summarizer.mean(F.col("_v")).alias("_m"))
     zeros = F.array_repeat(F.lit(0.0), dim)
     return (docs.select(key, *keep).join(means, key, "left")

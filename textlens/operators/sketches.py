@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textlens.functions.text import elements
 from textlens.operators.stats import rank_top
 
 # Frequent-items sketches bound the count error by about 3.5 / map size of
@@ -42,7 +43,7 @@ def approx_top(items: DataFrame, k: int, error: float, by: tuple[str, ...] = (),
 
 def approx_top_words_by_label(docs: DataFrame, k: int = 30, error: float = 0.001) -> DataFrame:
     """label, rank, word, freq with estimated counts for labels 0 and 1."""
-    words = docs.where(F.col("label").isin(0, 1)).select("label", F.explode("tokens").alias("word"))
+    words = elements(docs.where(F.col("label").isin(0, 1)), "tokens", "word", "label")
     return approx_top(words, k, error, ("label",))
 
 
@@ -52,7 +53,7 @@ def approx_distinct_tokens(docs: DataFrame) -> DataFrame:
     One pass: a sketch per label value, then the sketches are merged for the
     overall row.
     """
-    per = (docs.select("label", F.explode("tokens").alias("t"))
+    per = (elements(docs, "tokens", "t", "label")
            .groupBy("label").agg(F.hll_sketch_agg("t", HLL_LG_K).alias("s"))).persist()
     by_label = per.where(F.col("label").isin(0, 1)).select(
         "label", F.hll_sketch_estimate("s").cast("bigint").alias("distinct_tokens"))

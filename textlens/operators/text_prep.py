@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.text import clean_text, tokenize
+from textlens.functions.text import clean_text, elements, tokenize
 from textlens.operators.lemmas import apply_lemmas, lemma_map
 from textlens.sources.tables import Dictionaries
 from textlens.storage import collect_bounded
@@ -56,6 +56,6 @@ def preprocess(df: DataFrame, dicts: Dictionaries, key: str = "doc_id", text_col
     stop = stop_list(dicts.stop)
     toks = tokenize_reviews(df, stop, key, text_col, keep)
     if lemmas is None:
-        lemmas = lemma_map(toks.select(F.explode("tokens").alias("token")), dicts.lexicon, dicts.exceptions)
+        lemmas = lemma_map(elements(toks, "tokens", "token"), dicts.lexicon, dicts.exceptions)
     out = apply_lemmas(toks, key, "tokens", lemmas)
     return out.select(key, *keep, F.array_join("tokens", " ").alias("clean_text"), "tokens")

@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
@@ -68,6 +69,16 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint runs one job to compute the data and another to
+    write it; persisting first lets the second job read the cached blocks
+    instead of computing everything again. The cache is dropped once the
+    files are written, and the result keeps its partitioning.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
