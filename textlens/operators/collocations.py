@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from textlens.functions.text import elements
 from textlens.operators.stats import rank_top
+from textlens.storage import checkpointed
 
 
 def _fold_plurals(counts: DataFrame, item: str) -> DataFrame:
@@ -46,7 +47,7 @@ def cloud_terms(docs: DataFrame, stop: list[str], k: int = 200, threshold: float
 
     ``docs`` holds label and tokens; ``stop`` is the cloud stop list.
     """
-    rows = docs.where(F.col("label").isin(0, 1)).select("label", "tokens")
+    rows = checkpointed(docs.where(F.col("label").isin(0, 1)).select("label", "tokens"))
     stopped = F.array(*[F.lit(w) for w in sorted(set(stop))]).cast("array<string>")
 
     def is_stop(t: Column) -> Column:
@@ -60,16 +61,18 @@ def cloud_terms(docs: DataFrame, stop: list[str], k: int = 200, threshold: float
     pairs = elements(rows, pairs_arr, "p", "label").select(
         "label", F.concat(F.col("p.a"), F.lit(" "), F.col("p.b")).alias("pair"))
 
-    raw_words = words.groupBy("label", "word").agg(F.count(F.lit(1)).alias("c"))
-    word_std = _fold_plurals(raw_words, "word")
-    word_counts = (raw_words.join(word_std, ["label", "word"]).groupBy("label", "std")
-                   .agg(F.sum("c").alias("count")).withColumnRenamed("std", "word")).persist()
+    # The per-class word and pair tables are small and each is read several
+    # times, so each is materialised once.
+    raw_words = checkpointed(words.groupBy("label", "word").agg(F.count(F.lit(1)).alias("c")))
+    word_std = checkpointed(_fold_plurals(raw_words, "word"))
+    word_counts = checkpointed(raw_words.join(word_std, ["label", "word"]).groupBy("label", "std")
+                               .agg(F.sum("c").alias("count")).withColumnRenamed("std", "word"))
     totals = raw_words.groupBy("label").agg(F.sum("c").alias("n_words"))
 
-    raw_pairs = pairs.groupBy("label", "pair").agg(F.count(F.lit(1)).alias("c"))
+    raw_pairs = checkpointed(pairs.groupBy("label", "pair").agg(F.count(F.lit(1)).alias("c")))
     pair_std = _fold_plurals(raw_pairs, "pair")
-    pair_counts = (raw_pairs.join(pair_std, ["label", "pair"]).groupBy("label", "std")
-                   .agg(F.sum("c").alias("k")).withColumnRenamed("std", "pair"))
+    pair_counts = checkpointed(raw_pairs.join(pair_std, ["label", "pair"]).groupBy("label", "std")
+                               .agg(F.sum("c").alias("k")).withColumnRenamed("std", "pair"))
     parts = F.split("pair", " ")
     std_of = word_std.select("label", F.col("word").alias("w"), "std")
     counts = word_counts.select("label", F.col("word").alias("w"), F.col("count"))
@@ -79,7 +82,9 @@ def cloud_terms(docs: DataFrame, stop: list[str], k: int = 200, threshold: float
               .join(counts.select("label", F.col("w").alias("w1"), F.col("count").alias("a")), ["label", "w1"])
               .join(counts.select("label", F.col("w").alias("w2"), F.col("count").alias("b")), ["label", "w2"])
               .join(F.broadcast(totals), "label"))
-    colloc = scored.where(collocation_score(F.col("k"), F.col("a"), F.col("b"), F.col("n_words")) > threshold)
+    colloc = checkpointed(
+        scored.where(collocation_score(F.col("k"), F.col("a"), F.col("b"), F.col("n_words")) > threshold)
+        .select("label", "pair", "w1", "w2", "k"))
     discount = (colloc.select("label", F.explode(F.array("w1", "w2")).alias("word"), "k")
                 .groupBy("label", "word").agg(F.sum("k").alias("minus")))
     adjusted = (word_counts.join(discount, ["label", "word"], "left")

@@ -33,8 +33,11 @@ def terms(tokens: str = "tokens", min_length: int = 2) -> "F.Column":
 
 def ngram_counts(docs: DataFrame, key: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (key, term) occurring in the row's tokens, with ``tf``."""
+    # The kept columns depend on the key alone, so grouping on them too changes
+    # nothing but is cheaper than carrying them through the aggregate; rows
+    # partitioned by the key already satisfy this grouping.
     return (elements(docs, terms(), "term", key, *keep)
-            .groupBy(key, "term").agg(*[F.first(c).alias(c) for c in keep], F.count(F.lit(1)).alias("tf")))
+            .groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def build_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 5, max_df: float = 0.95,

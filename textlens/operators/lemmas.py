@@ -100,7 +100,7 @@ def apply_lemmas(docs: DataFrame, key: str, tokens_col: str, lemmas: DataFrame)
 
     ``lemmas`` holds only the tokens that change. Rows are exploded with their
     position, looked up, and regrouped by ``key``; other columns of ``docs``
-    ride along.
+    depend on the key and ride along as grouping columns.
     """
     others = [c for c in docs.columns if c not in (key, tokens_col)]
     n = lemmas.count()
@@ -109,7 +109,5 @@ def apply_lemmas(docs: DataFrame, key: str, tokens_col: str, lemmas: DataFrame)
     joined = exploded.join(lookup, "token", "left")
     pair = F.when(F.col("pos").isNotNull(),
                   F.struct("pos", F.coalesce("lemma", "token").alias("t")))
-    grouped = joined.groupBy(key).agg(
-        *[F.first(c).alias(c) for c in others],
-        F.array_sort(F.collect_list(pair)).alias("_pairs"))
+    grouped = joined.groupBy(key, *others).agg(F.array_sort(F.collect_list(pair)).alias("_pairs"))
     return grouped.select(key, *others, F.transform("_pairs", lambda p: p["t"]).alias(tokens_col))

@@ -64,7 +64,8 @@ class TrainingData:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return features.ngram_counts(self.docs, keep=("label", "subset"))
+        """doc_id, label, subset, term, tf; read by the vocabulary fit and by the weights."""
+        return checkpointed(features.ngram_counts(self.docs, keep=("label", "subset")))
 
     @cached_property
     def vocab(self) -> DataFrame:
