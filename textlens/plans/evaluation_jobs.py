@@ -92,3 +92,18 @@ def load_dataset_stats_reports(spark: SparkSession, tables_dir: str) -> DataFram
 def load_top_words_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored top-word lists as ranked rows in document order."""
     return reports.top_word_lists(read_table(spark, tables_dir, RUN_REPORTS))
+
+
+def movie_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, model, movie_id, reviews, errors, error_rate: holdout errors of each model per movie.
+
+    Shows whether a model's mistakes concentrate on a few movies. The join
+    to reviews is on doc_id; the per-movie aggregate is partial, so a movie
+    holding a large share of the reviews costs one row per task.
+    """
+    preds = read_table(spark, tables_dir, MODEL_PREDICTIONS).select("run_id", "model", "doc_id", "label", "prediction")
+    movies = reviews(spark, tables_dir).where(F.col("movie_id").isNotNull()).select("doc_id", "movie_id")
+    per = (preds.join(movies, "doc_id").groupBy("run_id", "model", "movie_id")
+           .agg(F.count(F.lit(1)).alias("reviews"),
+                F.count_if(F.col("label") != F.col("prediction")).alias("errors")))
+    return per.withColumn("error_rate", F.col("errors") / F.col("reviews"))

@@ -115,3 +115,8 @@ keyed AS (SELECT run_id, list, obj, unnest(json_keys(obj)) AS word, unnest(gener
           FROM lists WHERE obj IS NOT NULL)
 SELECT run_id, list, CAST(rank AS INTEGER) AS rank, word, CAST(json_extract(obj, '$."' || word || '"') AS BIGINT) AS freq
 FROM keyed"""
+
+MOVIE_ERROR_RATES_SQL = """
+SELECT p.run_id, p.model, r.movie_id, count(*) AS reviews, count(*) FILTER (WHERE p.label <> p.prediction) AS errors,
+       count(*) FILTER (WHERE p.label <> p.prediction) / count(*) AS error_rate
+FROM model_predictions p JOIN review_splits r ON p.doc_id = r.doc_id WHERE r.movie_id IS NOT NULL GROUP BY ALL"""
