@@ -62,3 +62,25 @@ def test_zero_division_case(spark):
     assert (r["accuracy"], r["precision"], r["recall"], r["f1_score"]) == (0.85, 0.7225, 0.85, 0.7811)
     macro = [x for x in ev.classification_report(counts).collect() if x["row_name"] == "macro avg"][0]
     assert round(macro["f1_score"], 4) == 0.4595
+
+
+def test_written_reports_read_back(spark, odd):
+    from pyspark.sql import functions as F
+
+    from textlens.sources import reports
+    from textlens.sources.tables import table_path
+    from textlens.storage import dataset_folder
+    jobs.evaluation_report(spark, odd)
+    folder = dataset_folder(spark, "reports", table_path(odd, "model_predictions"))
+    stored = (spark.read.option("wholetext", "true").text(f"{folder}/{reports.EVALUATION}")
+              .select(F.col("run_id").cast("bigint"), F.lit(reports.EVALUATION).alias("kind"),
+                      F.current_timestamp().alias("written_at"), F.col("value").alias("body")))
+    scores, bad = reports.evaluation_scores(stored)
+    assert bad.count() == 0
+    board = {(r["run_id"], r["model"]): r for r in jobs.model_leaderboard(spark, odd).collect()}
+    back = scores.collect()
+    assert len(back) == len(board)
+    for r in back:
+        want = board[(r["run_id"], r["model"])]
+        assert (r["accuracy"], r["precision"], r["recall"], r["f1_score"]) == \
+            (want["accuracy"], want["precision"], want["recall"], want["f1_score"])

@@ -177,6 +177,8 @@ def test_training_run(spark, planted):
     assert [board[m]["model_order"] for m in sorted(board, key=lambda m: board[m]["model_order"])] == list(range(1, 8))
     for r in board.values():
         assert r["recall"] == r["accuracy"] and r["accuracy"] > 0.5
+    folds = spark.read.parquet(f"{model_jobs.TrainingData(spark, planted).models_dir}/tfidf_svm_calibrated")
+    assert sorted(r["fold"] for r in folds.select("fold").distinct().collect()) == [0, 1, 2]
     nb = model_jobs.naive_bayes_holdout_evaluation(spark, planted).collect()[0]
     assert board["TF-IDF + Naive Bayes"]["f1_score"] == nb["f1_score"]
     assert board["TF-IDF + Naive Bayes"]["accuracy"] == nb["accuracy"]

@@ -189,7 +189,9 @@ class ModelRun(TrainingData):
 
     def calibrated_svm_scores(self) -> DataFrame:
         margins = models.sparse_margins(self.weights, self.vocab)
-        return models.calibrated_svm(self.train_vectors, self.test_vectors, self.vocab_size, margins)
+        self.svm_folds: list = []
+        return models.calibrated_svm(self.train_vectors, self.test_vectors, self.vocab_size, margins,
+                                     fold_models=self.svm_folds)
 
     def forest(self):
         return models.random_forest(self.train_vectors, self.test_vectors)
@@ -222,7 +224,9 @@ class ModelRun(TrainingData):
         """Test predictions (doc_id, label, prediction) of the three word-vector models."""
         coef, b = linear.fit_logistic(self.w2v_train, self.n_train)
         lr = scoring.with_probability(models.dense_margins(coef, b, self.w2v_test))
-        svm = models.calibrated_svm(self.w2v_train, self.w2v_test, word2vec.VECTOR_SIZE, models.dense_margins)
+        self.w2v_svm_folds: list = []
+        svm = models.calibrated_svm(self.w2v_train, self.w2v_test, word2vec.VECTOR_SIZE, models.dense_margins,
+                                    fold_models=self.w2v_svm_folds)
         rf_model, rf = models.random_forest(self.w2v_train, self.w2v_test)
         self.w2v_forest_model = rf_model
         self.w2v_linear = (coef, b)
@@ -336,6 +340,8 @@ def _save_run(run: "ModelRun", rf_model, predictions: DataFrame) -> None:
     model_io.save_table(run.spark.createDataFrame([(i, float(c), float(b)) for i, c in enumerate(coef)],
                                                   "dim int, coef double, intercept double"), d, "w2v_logistic_regression")
     run.w2v_forest_model.write().overwrite().save(f"{d}/w2v_random_forest")
+    model_io.save_table(models.fold_table(run.spark, run.svm_folds), d, "tfidf_svm_calibrated")
+    model_io.save_table(models.fold_table(run.spark, run.w2v_svm_folds), d, "w2v_svm")
     with_run = predictions.withColumn("run_id", F.lit(0).cast("bigint"))
     counts = evaluation.confusion_counts(with_run).persist()
     board = evaluation.leaderboard(counts)
