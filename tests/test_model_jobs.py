@@ -68,3 +68,26 @@ def test_mean_pooling(spark):
     want = {1: [0.5, 1.0], 2: [2 / 3, 2 / 3], 3: [1.0, 0.0], 4: [0.0, 0.0], 5: [0.0, 0.0]}
     for k, v in want.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_naive_bayes_theta_matches_spark_ml(spark, odd):
+    from pyspark.ml.classification import NaiveBayes
+    data = jobs.TrainingData(spark, odd)
+    ours = {(r["label"], r["term_id"]): r["theta"] for r in data.naive_bayes.collect()}
+    train = data.vectors("train").select(F.col("label").cast("double").alias("label"), "features")
+    model = NaiveBayes(smoothing=0.1, modelType="multinomial").fit(train)
+    theta = model.theta.toArray()
+    for c in (0, 1):
+        for t in range(data.vocab_size):
+            assert abs(theta[c, t] - ours[(c, t)]) < 1e-9
+
+
+def test_weighted_scores_match_spark_evaluator(spark, odd):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from textlens.operators import evaluation
+    preds = spark.read.parquet(f"{odd}/model_predictions.parquet").where("run_id = 201 AND model = 'TF-IDF + SVM'")
+    ours = evaluation.scores(evaluation.confusion_counts(preds, by=()), by=(), digits=None).collect()[0]
+    df = preds.select(F.col("label").cast("double").alias("label"), F.col("prediction").cast("double").alias("prediction"))
+    for metric, col in [("accuracy", "accuracy"), ("weightedPrecision", "precision"),
+                        ("weightedRecall", "recall"), ("f1", "f1_score")]:
+        assert abs(MulticlassClassificationEvaluator(metricName=metric).evaluate(df) - ours[col]) < 1e-12
