@@ -65,16 +65,12 @@ def test_zero_division_case(spark):
 
 
 def test_written_reports_read_back(spark, odd):
-    from pyspark.sql import functions as F
-
     from textlens.sources import reports
     from textlens.sources.tables import table_path
     from textlens.storage import dataset_folder
     jobs.evaluation_report(spark, odd)
     folder = dataset_folder(spark, "reports", table_path(odd, "model_predictions"))
-    stored = (spark.read.option("wholetext", "true").text(f"{folder}/{reports.EVALUATION}")
-              .select(F.col("run_id").cast("bigint"), F.lit(reports.EVALUATION).alias("kind"),
-                      F.current_timestamp().alias("written_at"), F.col("value").alias("body")))
+    stored = reports.stored_reports(spark, f"{folder}/{reports.EVALUATION}", reports.EVALUATION)
     scores, bad = reports.evaluation_scores(stored)
     assert bad.count() == 0
     board = {(r["run_id"], r["model"]): r for r in jobs.model_leaderboard(spark, odd).collect()}
