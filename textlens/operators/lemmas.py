@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.storage import checkpointed
+from textlens.storage import checkpointed, collect_bounded
 
 # Noun suffix rewrites, in the order they are tried: (ending, replacement).
 NOUN_SUFFIX_RULES = [
@@ -29,6 +29,8 @@ NOUN_SUFFIX_RULES = [
 # Largest number of distinct rewritten tokens broadcast to every task when lemmas
 # are applied; beyond it the lemma map is joined with a shuffle.
 BROADCAST_LEMMA_LIMIT = 2_000_000
+# Irregular forms are a dictionary; a list longer than this is not one.
+EXCEPTION_FORM_LIMIT = 1_000_000
 
 
 def _rewrites_sql(form: str) -> str:
@@ -85,13 +87,23 @@ def lemmatize_tokens(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFram
             .select("token", F.coalesce("lemma", "token").alias("lemma")))
 
 
+def may_change(token: "F.Column", exception_forms: list[str]) -> "F.Column":
+    """Only a token some rule rewrites (ending in 's' or 'men') or an exception form can change."""
+    cond = token.endswith("s") | token.endswith("men")
+    return cond | token.isin(*exception_forms) if exception_forms else cond
+
+
 def lemma_map(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
     """The tokens whose lemma differs from them, materialised and small.
 
     Its size is bounded by the lexicon and exception tables, not by the
-    corpus: every entry maps to a lexicon lemma.
+    corpus: every entry maps to a lexicon lemma. Tokens that no rule can
+    rewrite are dropped before the distinct-token shuffle.
     """
-    changed = lemmatize_tokens(tokens, lexicon, exceptions).where(F.col("token") != F.col("lemma"))
+    forms = sorted({r["form"] for r in collect_bounded(exceptions.select("form").distinct(),
+                                                         EXCEPTION_FORM_LIMIT, "exception forms")})
+    candidates = tokens.where(may_change(F.col("token"), forms))
+    changed = lemmatize_tokens(candidates, lexicon, exceptions).where(F.col("token") != F.col("lemma"))
     return checkpointed(changed)
 
 
