@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,11 +189,16 @@ class ModelRun(TrainingData):
         coef, b = linear.fit_squared_hinge_svm(rows, self.vocab_size)
         return checkpointed(models.coefficient_table(self.spark, self.vocab, coef, b))
 
-    def calibrated_svm_scores(self) -> DataFrame:
+    def calibrated_svm_scores(self, warm_start: bool = False) -> DataFrame:
+        """Test scores of the calibrated SVM; ``warm_start`` starts each fold from the full-data SVM."""
         margins = models.sparse_margins(self.weights, self.vocab)
+        start = None
+        if warm_start:
+            rows = self.svm.orderBy("term_id").select("coef", "intercept").collect()
+            start = np.array([r["coef"] for r in rows] + [rows[0]["intercept"]])
         self.svm_folds: list = []
         return models.calibrated_svm(self.train_vectors, self.test_vectors, self.vocab_size, margins,
-                                     fold_models=self.svm_folds)
+                                     start=start, fold_models=self.svm_folds)
 
     def forest(self):
         return models.random_forest(self.train_vectors, self.test_vectors)
@@ -311,7 +318,7 @@ def train_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores: dict[str, DataFrame] = {}
     scores["TF-IDF + Naive Bayes"] = run.score_linear(run.naive_bayes_linear)
     scores["TF-IDF + Logistic Regression"] = run.score_linear(run.logistic)
-    scores["TF-IDF + SVM"] = run.calibrated_svm_scores()
+    scores["TF-IDF + SVM"] = run.calibrated_svm_scores(warm_start=True)
     rf_model, scores["TF-IDF + Random Forest"] = run.forest()
     scores.update(run.w2v_scores())
     predictions = [s.select(F.lit(name).alias("model"), "doc_id", "label", "prediction") for name, s in scores.items()]
