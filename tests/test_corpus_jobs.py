@@ -64,3 +64,8 @@ def test_split_ignores_partitioning(spark, odd):
     a = {tuple(r) for r in split.stratified_split(base).select("doc_id", "subset").collect()}
     b = {tuple(r) for r in split.stratified_split(base.repartition(13)).select("doc_id", "subset").collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("name,job,sql", CHECKED[3:], ids=[c[0] for c in CHECKED[3:]])
+def test_matches_reference_sql_at_scale(spark, sf001, duck001, name, job, sql):
+    assert_same_rows(job(spark, sf001), duck001.execute(sql).fetchall())
