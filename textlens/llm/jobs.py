@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import secret_ledger
+from textlens.llm import language_spans, secret_ledger
 from textlens.llm.tables import documents, stored
 
 
@@ -24,3 +24,16 @@ def scan_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[count(r.kind).alias(f"n_{r.kind}") for r in secret_ledger.BASE_RULES],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def _remainder(modulus: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def predict_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones; the rest is held out."""
+    docs = documents(spark, tables_dir)
+    model = language_spans.learn_languages(docs.where(_remainder(4) != 2))
+    return (language_spans.label_languages(docs, model)
+            .select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "spans"))
