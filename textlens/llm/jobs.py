@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import language_spans, secret_ledger
+from textlens.llm import language_spans, secret_ledger, toxicity
 from textlens.llm.tables import documents, stored
+from textlens.sources.tables import read_table
 
 
 def scan_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +38,11 @@ def predict_document_languages(spark: SparkSession, tables_dir: str) -> DataFram
     model = language_spans.learn_languages(docs.where(_remainder(4) != 2))
     return (language_spans.label_languages(docs, model)
             .select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score", "spans"))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones; the rest is held out."""
+    docs = documents(spark, tables_dir)
+    model = toxicity.learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(_remainder(3) != 1))
+    return (toxicity.score_toxicity(docs, model)
+            .select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "hits"))
