@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import language_spans, secret_ledger, toxicity
+from textlens.llm import decontamination, language_spans, secret_ledger, toxicity
 from textlens.llm.tables import documents, stored
 from textlens.sources.tables import read_table
 
@@ -46,3 +46,10 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(_remainder(3) != 1))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "hits"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in every document: words hit, items found and the spans to remove."""
+    found = decontamination.find_benchmark_text(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
