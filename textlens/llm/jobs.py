@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import decontamination, language_spans, secret_ledger, toxicity
+from textlens.llm import decontamination, language_spans, nearest_vectors, secret_ledger, toxicity
 from textlens.llm.tables import documents, stored
 from textlens.sources.tables import read_table
 
@@ -53,3 +53,8 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = decontamination.find_benchmark_text(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def find_nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest rows of every embedding whose id is divisible by 20."""
+    return nearest_vectors.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
