@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import decontamination, language_spans, nearest_vectors, secret_ledger, toxicity
+from textlens.llm import decontamination, language_spans, nearest_vectors, secret_ledger, token_records, toxicity
 from textlens.llm.tables import documents, stored
 from textlens.sources.tables import read_table
 
@@ -58,3 +60,9 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest rows of every embedding whose id is divisible by 20."""
     return nearest_vectors.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def write_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as binary token records, described as they are read back. The tokenizer's folder defaults to TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_records.token_record_digest(documents(spark, tables_dir), path)
