@@ -1,9 +1,10 @@
 """Token ids of a corpus in length-delimited binary files, in key order, with an index for shuffled reads.
 
 Each record is framed as length (8 bytes), masked checksum of the length (4),
-the ids as little-endian unsigned 32-bit integers, and their masked checksum
-(4). Checksums are CRC-32. A file's index beside it holds, for each record,
-its key, its offset and its number of ids, each as 8 bytes.
+the ids as little-endian unsigned integers, and their masked checksum (4).
+Ids take 2 bytes where the vocabulary has at most 65,536, else 4. Checksums are
+CRC-32. A file's index beside it holds, for each record, its key, its offset,
+its number of ids and the bytes of each id, as four 8-byte integers.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from textlens.llm.tables import fresh_folder, stored
 from textlens.llm.wordgrid import Texts, slices, span_hash
 
-CACHED_UNITS = 400_000
+CACHED_UNITS = 1_000_000
 _encoders: dict[str, "CachedEncoder"] = {}
 
 
@@ -135,10 +136,10 @@ def read_frame(source) -> bytes:
 
 
 def read_index(path: str) -> np.ndarray:
-    """Rows of (key, offset, number of ids) of a record file."""
+    """Rows of (key, offset, number of ids, bytes of an id) of a record file."""
     files, name = fs.FileSystem.from_uri(path)
     with files.open_input_stream(name + ".index") as f:
-        return np.frombuffer(f.read(), "<i8").reshape(-1, 3)
+        return np.frombuffer(f.read(), "<i8").reshape(-1, 4)
 
 
 def read_records(path: str, order: Iterable[int] | None = None) -> Iterator[tuple[int, np.ndarray]]:
@@ -149,7 +150,7 @@ def read_records(path: str, order: Iterable[int] | None = None) -> Iterator[tupl
         for i in range(len(index)) if order is None else order:
             if order is not None:
                 f.seek(int(index[i, 1]))
-            yield int(index[i, 0]), np.frombuffer(read_frame(f), "<u4")
+            yield int(index[i, 0]), np.frombuffer(read_frame(f), f"<u{index[i, 3]}").astype("<u4")
 
 
 def write_token_records(docs: DataFrame, tokenizer: str, folder: str, key: str = "doc_id", text: str = "text", end_id: int = 2) -> DataFrame:
@@ -162,6 +163,7 @@ def write_token_records(docs: DataFrame, tokenizer: str, folder: str, key: str =
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
+        width = 2 if max(len(encoder(tokenizer).bytes), end_id + 1) <= 1 << 16 else 4
         part = TaskContext.get().partitionId()
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
@@ -174,11 +176,11 @@ def write_token_records(docs: DataFrame, tokenizer: str, folder: str, key: str =
                     keys = piece.column("key").to_numpy()
                     records = []
                     for i in range(len(keys)):
-                        payload = np.append(ids[edge[i]:edge[i + 1]], np.uint32(end_id)).astype("<u4").tobytes()
+                        payload = np.append(ids[edge[i]:edge[i + 1]], np.uint32(end_id)).astype(f"<u{width}").tobytes()
                         records.append(frame(payload))
-                        index.append((keys[i], at, len(payload) // 4))
+                        index.append((keys[i], at, len(payload) // width, width))
                         at += len(payload) + 16
-                        total += len(payload) // 4
+                        total += len(payload) // width
                     out.write(b"".join(records))
         with files.open_output_stream(f"{name}.index.{attempt}") as out:
             out.write(np.array(index, "<i8").tobytes())
