@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import decontamination, language_spans, nearest_vectors, secret_ledger, token_records, toxicity
+from textlens.llm import (decontamination, language_spans, nearest_vectors, ngram_join, secret_ledger, token_records,
+                          toxicity)
 from textlens.llm.tables import documents, stored
 from textlens.sources.tables import read_table
 
@@ -66,3 +67,8 @@ def write_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     """Every document as binary token records, described as they are read back. The tokenizer's folder defaults to TOKENIZER_DIR."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_records.token_record_digest(documents(spark, tables_dir), path)
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word runs."""
+    return ngram_join.join_similar(documents(spark, tables_dir))
