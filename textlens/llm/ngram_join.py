@@ -28,10 +28,11 @@ from textlens.llm.tables import stored
 from textlens.llm.wordgrid import NON_SPACE, Texts, Words, mix, ngram_hashes, slices
 
 HASH_BITS = 52
-SKETCH_BITS = 21  # shingle counts that decide which are rare; only the plan's cost depends on them
+SKETCH_BITS = 23  # shingle counts that decide which are rare; only the plan's cost depends on them
 SKETCH_CHUNK = 1 << 13
 LARGEST_LIGHT = 10
-BLOCK_WEIGHT = 1 << 19
+BLOCK_WEIGHT = 1 << 21
+LEAST_WEIGHT = 1 << 11
 HELD_POSTINGS = 1 << 21
 DENSE_LIST = 24
 
@@ -111,7 +112,7 @@ def _profile(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _rarity(profile: DataFrame) -> np.ndarray:
-    """Frequency class of each sketch cell, 0 the rarest; two megabytes whatever the input."""
+    """Frequency class of each sketch cell, 0 the rarest; eight megabytes whatever the input."""
     def add(group: pa.Table) -> pa.Table:
         total = np.zeros(SKETCH_CHUNK, np.int64)
         for c in group["counts"].to_pylist():
@@ -148,27 +149,39 @@ def _light_keys(sets: ShingleSets, nodes: np.ndarray, limit: int, percent: int)
 
 
 def _lists(docs: DataFrame, n: int, percent: int, limit: int, rarity) -> DataFrame:
-    """(list, node, sure, side): inverted lists, each already a star within its task, and the sure lists of light keys.
+    """(list, node, low, high, sure, side): inverted lists of heavy sets and the sure lists of light keys.
 
-    A sure list of one side only links nothing: its sets share the subset, but are too large for that to suffice.
+    Sets of a list can only be similar if their sizes are. Within its task a
+    list already shrinks to one row for each run of close sizes, from ``low``
+    to ``high``, and a list of its own for each link inside the run. A sure
+    list of one side only links nothing: its sets share the subset, but are too
+    large for that to suffice.
     """
-    names = ["list", "node", "sure", "side"]
+    names = ["list", "node", "low", "high", "sure", "side"]
+
+    def rows(keys, nodes, low, high, sure: bool, sides) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
+                                           pa.array(np.full(len(keys), sure)), pa.array(sides.astype(np.int32))], names)
 
     def light_rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         keys, nodes, sides = (np.concatenate([h[k] for h in held]) for k in range(3))
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes), pa.array(np.ones(len(keys), bool)), pa.array(sides.astype(np.int32))], names)
+        same = np.ones(len(keys))
+        return rows(keys, nodes, same, same, True, sides)
 
     def heavy_rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, nodes = (np.concatenate([h[k] for h in held]) for k in range(2))
-        order = np.lexsort((nodes, keys))
-        keys, nodes = keys[order], nodes[order]
-        head = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
-        least = nodes[head][np.cumsum(head) - 1]
-        links = np.unique(np.stack([nodes, least], 1)[nodes != least], axis=0)
-        pair = mix(links[:, 0].astype(np.uint64) * np.uint64(3) + mix(links[:, 1].astype(np.uint64)))  # a list of its own for each link
+        keys, nodes, sizes = (np.concatenate([h[k] for h in held]) for k in range(3))
+        order = np.lexsort((nodes, sizes, keys))
+        keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+        head = np.ones(len(keys), bool)
+        head[1:] = (keys[1:] != keys[:-1]) | (percent * sizes[1:] > 100 * sizes[:-1])
+        tail = np.append(head[1:], True)
+        centre = nodes[head][np.cumsum(head) - 1]
+        links = np.unique(np.stack([nodes, centre], 1)[nodes != centre], axis=0)
+        pair = mix(links[:, 0].astype(np.uint64) * np.uint64(3) + mix(links[:, 1].astype(np.uint64)))
+        one = np.ones(2 * len(links), np.int64)
         keys = np.concatenate([keys[head], pair, pair])
-        nodes = np.concatenate([nodes[head], links[:, 0], links[:, 1]])
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes), pa.array(np.zeros(len(keys), bool)), pa.array(np.zeros(len(keys), np.int32))], names)
+        return rows(keys, np.concatenate([nodes[head], links[:, 0], links[:, 1]]), np.concatenate([sizes[head], one]),
+                    np.concatenate([sizes[tail], one]), False, np.zeros(len(keys)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = rarity.value
@@ -180,7 +193,7 @@ def _lists(docs: DataFrame, n: int, percent: int, limit: int, rarity) -> DataFra
             keys = np.sort((sets.row.astype(np.uint64) << np.uint64(52)) | (rare << np.uint64(44)) | (sets.hashes >> np.uint64(8)))
             prefix = sets.sizes - -(-percent * sets.sizes // 100) + 1
             keep = (np.arange(len(keys)) - sets.first[:-1][sets.row] < prefix[sets.row]) & (100 * sets.sizes // percent > limit)[sets.row]
-            heavy.append((mix(keys[keep] & np.uint64((1 << 44) - 1)), nodes[sets.row[keep]]))
+            heavy.append((mix(keys[keep] & np.uint64((1 << 44) - 1)), nodes[sets.row[keep]], sets.sizes[sets.row[keep]]))
             if limit:
                 light.append(_light_keys(sets, nodes, limit, percent))
             if sum(len(h[0]) for h in heavy) > HELD_POSTINGS:
@@ -189,11 +202,11 @@ def _lists(docs: DataFrame, n: int, percent: int, limit: int, rarity) -> DataFra
             if sum(len(h[0]) for h in light) > HELD_POSTINGS:
                 yield light_rows(light)
                 light = []
-        for held, rows in ((heavy, heavy_rows), (light, light_rows)):
+        for held, make in ((heavy, heavy_rows), (light, light_rows)):
             if held:
-                yield rows(held)
+                yield make(held)
 
-    return docs.mapInArrow(run, "list long, node long, sure boolean, side int")
+    return docs.mapInArrow(run, "list long, node long, low int, high int, sure boolean, side int")
 
 
 def overlaps(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
@@ -240,9 +253,9 @@ def _verified(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFr
 
     A large cluster is cut into blocks, and every two blocks meet in a group.
     """
-    weight = F.greatest(F.col("size"), F.lit(512))
+    weight = F.greatest(F.col("size"), F.lit(LEAST_WEIGHT))
     total = nodes.groupBy("cluster").agg(F.ceil(F.sum(weight) / BLOCK_WEIGHT).cast("int").alias("blocks"))
-    bins = int((nodes.agg(F.sum(weight)).first()[0] or 0) // (4 * BLOCK_WEIGHT)) + 1
+    bins = int((nodes.agg(F.sum(weight)).first()[0] or 0) // BLOCK_WEIGHT) + 1
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = nodes.join(total, "cluster").withColumn("own", own)
     wanted = placed.select("key", "node", "cluster", "own", "blocks")
@@ -296,8 +309,12 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     limit = light_boundary({r["size"]: r["count"] for r in small}, percent)
     lists = _lists(docs.where("_text is not null"), n, percent, limit, spark.sparkContext.broadcast(_rarity(profile)))
     same = Window.partitionBy("list", "sure")
-    stars = stored(lists.withColumns({"least": F.min("node").over(same), "low": F.min("side").over(same), "high": F.max("side").over(same)})
-                   .where("node != least and (high = 0 or low != high)").select("node", "least", "sure").distinct(), "shared-lists")
+    by_size = same.orderBy("low", "node")
+    reach = F.max("high").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    apart = reach.isNull() | (percent * F.col("low") > 100 * reach)
+    centred = lists.withColumns({"apart": apart, "one_sided": F.col("sure") & (F.max("side").over(same) > 0) & (F.min("side").over(same) == F.max("side").over(same))})
+    centre = F.last(F.when(F.col("apart"), F.col("node")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+    stars = stored(centred.withColumn("least", centre).where("node != least and not one_sided").select("node", "least", "sure").distinct(), "shared-lists")
 
     clusters = components(stars.where("not sure").select(F.col("node").alias("a"), F.col("least").alias("b")), "loose-clusters")
     sized = known.where("size > 0")
