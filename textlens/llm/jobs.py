@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import (decontamination, language_spans, nearest_vectors, ngram_join, secret_ledger, token_records,
+from textlens.llm import (decontamination, language_spans, masked_lm, nearest_vectors, ngram_join, secret_ledger, token_records,
                           toxicity)
 from textlens.llm.tables import documents, stored
 from textlens.sources.tables import read_table
@@ -72,3 +72,8 @@ def write_document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
     return ngram_join.join_similar(documents(spark, tables_dir))
+
+
+def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a masked model of all documents."""
+    return masked_lm.score_documents(documents(spark, tables_dir))
