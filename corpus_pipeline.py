@@ -1,3 +1,73 @@
-"""Turns a table of documents into tokenized training data, one stage after the other."""
+"""Turns a table of documents into tokenized training data, one stage after the other.
 
-STAGES = []
+Every stage reads what the one before it kept. All but the last return the
+columns of the documents table.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from textlens.llm import decontamination, language_spans, ngram_join, sampled_segmentation, secret_ledger
+from textlens.llm.tables import documents, stored
+from textlens.sources.tables import read_table
+
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with another text and its length."""
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without any letter, whose language cannot be told; fill in missing languages."""
+    if docs.where("text is not null and lang is not null").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
+    labelled = language_spans.label_languages(docs, language_spans.learn_languages(docs)).select("doc_id", "lang_pred")
+    return (docs.join(labelled.where(F.col("lang_pred") != language_spans.UNDETERMINED), "doc_id")
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of every group of near copies, keep the document with the smallest id."""
+    heads = ngram_join.join_similar(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(heads, "doc_id", "left_semi").select(*COLUMNS)
+
+
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut benchmark passages out of the texts; drop documents of which no word is left."""
+    found = decontamination.find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
+    left = docs.join(found.where("n_hit = 0 or n_hit < n_words").select("doc_id", "spans"), "doc_id")
+    return _with_text(left, decontamination.cut_spans(F.col("text"), F.col("spans")))
+
+
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put a mark in place of every secret."""
+    found = secret_ledger.findings(docs, stored(secret_ledger.scan_unseen(docs), "secret-ledger"))
+    return _with_text(docs.join(found, "doc_id"), secret_ledger.redact(F.col("text"), F.col("secrets")))
+
+
+def segment_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Two sampled segmentations of every text, by the model in the folder that TOKENIZER_DIR names."""
+    return sampled_segmentation.encode_samples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near duplicates", keep_one_of_each_group),
+    ("benchmark passages", cut_benchmark_passages),
+    ("secrets", redact_secrets),
+    ("segmentation", segment_texts),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents table; each result is written and read back."""
+    docs = documents(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+    return docs

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textlens.llm import (decontamination, language_spans, masked_lm, nearest_vectors, ngram_join, secret_ledger, token_records,
-                          toxicity)
+from textlens.llm import (decontamination, language_spans, masked_lm, nearest_vectors, ngram_join,
+                          sampled_segmentation, secret_ledger, surrogates, token_records, toxicity)
 from textlens.llm.tables import documents, stored
 from textlens.sources.tables import read_table
 
@@ -77,3 +78,19 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a masked model of all documents."""
     return masked_lm.score_documents(documents(spark, tables_dir))
+
+
+def sample_document_segmentations(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Two distinct sampled segmentations of every document. The model's folder defaults to TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sampled_segmentation.encode_samples(documents(spark, tables_dir), path)
+
+
+def replace_document_personal_data(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Every document with surrogates for its personal data.
+
+    The secret comes from the argument or the session's ``textlens.surrogate.secret``;
+    without either, a new one is drawn and the surrogates of two runs differ.
+    """
+    secret = secret or spark.conf.get("textlens.surrogate.secret", None) or uuid.uuid4().hex
+    return surrogates.replace_personal_data(documents(spark, tables_dir), secret)
