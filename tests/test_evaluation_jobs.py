@@ -80,3 +80,13 @@ def test_written_reports_read_back(spark, odd):
         want = board[(r["run_id"], r["model"])]
         assert (r["accuracy"], r["precision"], r["recall"], r["f1_score"]) == \
             (want["accuracy"], want["precision"], want["recall"], want["f1_score"])
+
+
+def test_broken_report_bodies_give_no_row(spark):
+    from textlens.sources import reports
+    from textlens.storage import dataset_folder
+
+    rows = [(1, kind, "2026-01-01 00:00:00", '{"best_model": "x", "total') for kind in ("best_model_info", "dataset_stats")]
+    stored = spark.createDataFrame(rows, "run_id long, kind string, written_at string, body string")
+    assert reports.best_models(stored).count() == reports.dataset_stats(stored).count() == 0
+    assert dataset_folder(spark, "job", "file:///data/x") == dataset_folder(spark, "job", "/data/x/")

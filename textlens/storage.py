@@ -38,13 +38,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(storage_root(spark), "rdd"))
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, the same from every working directory for an absolute one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def dataset_folder(spark: SparkSession, job: str, *sources: str) -> str:
     """Folder for the output of ``job`` over the given input paths.
 
     The folder name carries a digest of the inputs, so the same job over other
     tables never reuses these files.
     """
-    digest = hashlib.md5("|".join(os.path.abspath(s) for s in sources).encode()).hexdigest()[:16]
+    digest = hashlib.md5("|".join(_qualified(spark, s) for s in sources).encode()).hexdigest()[:16]
     return f"{storage_root(spark)}/textlens/{job}/{digest}"
 
 
