@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from textlens.llm.wordgrid import Texts, mix, slices, span_hash
 
-MAX_STATES = 3_000_000
+MAX_STATES = 300_000
 SHARED_SUFFIX = 40  # longer units keep their own states
 _lattices: dict[str, "Lattice"] = {}
 
