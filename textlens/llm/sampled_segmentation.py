@@ -12,21 +12,32 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.wordgrid import Texts, mix, slices, span_hash
+from textlens.llm.wordgrid import Texts, mix, slices, span_hash, span_hasher
 
-MAX_STATES = 300_000
-SHARED_SUFFIX = 40  # longer units keep their own states
+SLICE_BYTES = 1 << 22  # units recur, so a larger slice has fewer distinct ones to a byte
 _lattices: dict[str, "Lattice"] = {}
 
 
+class Arcs(NamedTuple):
+    """Ways on from every state, in order of states: those of state s are ``first[s]`` to ``first[s + 1]``."""
+
+    first: np.ndarray
+    piece: np.ndarray
+    next: np.ndarray
+    chance: np.ndarray
+    log: np.ndarray  # of the chance
+    log_rest: np.ndarray  # of the chance of all others
+
+
 class Lattice:
-    """Lattice states by the rest of a unit (a word with the blanks before it); no piece crosses units.
+    """Segmentations of units (a word with the blanks before it); no piece crosses units.
 
     A model of merges has ranks instead of probabilities; a piece of rank r then
     counts 1 / (r + 10), by Zipf's law. Characters without a piece are spelt in bytes.
@@ -41,8 +52,8 @@ class Lattice:
         ranked = scores.min() < -1000
         logs = -np.log(10 - scores) if ranked else scores
         self.bytes: list[bytes] = []
-        self.pieces: dict[str, tuple[int, float]] = {}
-        self.byte_ids = [0] * 256
+        self.byte_ids = np.zeros(256, np.int32)
+        pieces: dict[bytes, int] = {}
         for i in range(size):
             text = model.id_to_piece(i)
             if model.is_byte(i):
@@ -54,65 +65,75 @@ class Lattice:
                 text = text.replace("▁", " ")
                 self.bytes.append(text.encode())
                 if " " not in text.lstrip(" "):
-                    self.pieces[text] = (i, float(logs[i]))
+                    pieces[text.encode()] = i
         self.byte_cost = -float(np.log(size + 10)) if ranked else float(scores.min()) - 10
-        self.longest = max(map(len, self.pieces))
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, int] = {"": 0}
-        self.units: dict[int, int] = {}
-        self.mass = [0.0]
-        self.first = [0, 0]
-        self.piece: list[int] = []
-        self.next: list[int] = []
-        self.chance: list[float] = []
-        self.arrays: tuple[np.ndarray, ...] | None = None
-
-    def _state(self, arcs: list[tuple[int, int, float]]) -> int:
-        top = max(a[2] for a in arcs)
-        weights = [np.exp(a[2] - top) if len(arcs) > 1 else 1.0 for a in arcs]
-        total = sum(weights)
-        for (piece, to, _), w in zip(arcs, weights):
-            self.piece.append(piece)
-            self.next.append(to)
-            self.chance.append(w / total)
-        self.mass.append(top + float(np.log(total)))
-        self.first.append(len(self.piece))
-        return len(self.mass) - 1
-
-    def unit(self, text: str) -> int:
-        """State at the start of a unit."""
-        shared, size = len(text) <= SHARED_SUFFIX, len(text)
-        states = [0] * (size + 1)
-        for i in range(size - 1, -1, -1):
-            rest = text[i:] if shared else None
-            found = self.known.get(rest) if shared else None
-            if found is None:
-                arcs = []
-                for j in range(i + 1, min(size, i + self.longest) + 1):
-                    hit = self.pieces.get(text[i:j])
-                    if hit:
-                        arcs.append((hit[0], states[j], hit[1] + self.mass[states[j]]))
-                if text[i] not in self.pieces:
-                    to = states[i + 1]
-                    spelt = text[i].encode()
-                    for b in spelt[:0:-1]:
-                        to = self._state([(self.byte_ids[b], to, self.byte_cost + self.mass[to])])
-                    arcs.append((self.byte_ids[spelt[0]], to, self.byte_cost + self.mass[to]))
-                found = self._state(arcs)
-                if shared:
-                    self.known[rest] = found
-            states[i] = found
-        self.arrays = None
-        return states[0]
-
-    def tables(self) -> tuple[np.ndarray, ...]:
-        if self.arrays is None:
-            first = np.array(self.first)
-            fan = np.diff(first)
-            self.arrays = (first, np.array(self.piece, np.int32), np.array(self.next), np.array(self.chance), np.repeat(fan, fan))
-        return self.arrays
+        # what pieces begin with, by length: sorted hashes, and the piece's id or -1 if it is only a beginning
+        self.beginnings: list[tuple[np.ndarray, np.ndarray]] = []
+        for length in range(1, max(map(len, pieces)) + 1):
+            some = sorted({p[:length] for p in pieces if len(p) >= length})
+            begin = np.arange(len(some)) * length
+            hashes = span_hash(np.frombuffer(b"".join(some), np.uint8), begin, begin + length)
+            order = np.argsort(hashes)
+            self.beginnings.append((hashes[order], np.array([pieces.get(p, -1) for p in some], np.int32)[order]))
+        self.logs = logs
+
+    def arcs(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[Arcs, np.ndarray]:
+        """The lattice of all units from ``start`` to ``end``, and each unit's first state.
+
+        Every byte of a unit is a state, numbered from the units' ends backwards; state 0 is the end itself.
+        """
+        size = end - start
+        count = int(size.sum())
+        begin = np.cumsum(size) - size
+        place = np.repeat(start - begin, size) + np.arange(count)
+        left = np.repeat(end, size) - place
+        order = np.argsort(left, kind="stable")
+        number = np.zeros(count + 1, np.int64)
+        number[order] = np.arange(1, count + 1)
+        place, left = place[order], left[order]
+
+        def after(states: np.ndarray, length: int) -> np.ndarray:
+            return np.where(left[states] > length, number[np.minimum(order[states] + length, count)], 0)
+
+        head = data[place]
+        width = np.select([head < 0x80, head < 0xC0, head < 0xE0, head < 0xF0], [1, 0, 2, 3], 4)
+        spelt = np.ones(count, bool)
+        parts = []
+        hashes_of = span_hasher(data)
+        live = np.arange(count)
+        for length, (hashes, ids) in enumerate(self.beginnings, 1):
+            live = live[np.searchsorted(left[live], length):]
+            if not len(live):
+                break
+            found = hashes_of(place[live], place[live] + length)
+            at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+            hit = hashes[at] == found
+            live, piece = live[hit], ids[at[hit]]
+            states, piece = live[piece >= 0], piece[piece >= 0]
+            spelt[states[width[states] == length]] = False
+            parts.append((states, piece, after(states, length), self.logs[piece]))
+        states = np.flatnonzero(spelt)
+        parts.append((states, self.byte_ids[head[states]], after(states, 1), np.full(len(states), self.byte_cost)))
+        state, piece, to, log = (np.concatenate([p[k] for p in reversed(parts)]) for k in range(4))  # long pieces, the likeliest, first
+        by_state = np.argsort(state, kind="stable")
+        piece, to, log = piece[by_state], to[by_state], log[by_state]
+        fans = np.bincount(state, minlength=count)
+        first = np.concatenate([[0, 0], np.cumsum(fans)])
+
+        mass, chance = np.zeros(count + 1), np.ones(len(log))
+        edges = np.searchsorted(left, np.arange(1, (left[-1] if count else 0) + 2)) + 1
+        for low, high in zip(edges, edges[1:]):
+            a, b = first[low], first[high]
+            total = log[a:b] + mass[to[a:b]]
+            heads, fan = first[low:high] - a, fans[low - 1:high - 1]
+            top = np.maximum.reduceat(total, heads)
+            weight = np.exp(total - np.repeat(top, fan))
+            whole = np.add.reduceat(weight, heads)
+            mass[low:high] = top + np.log(whole)
+            chance[a:b] = weight / np.repeat(whole, fan)
+        with np.errstate(divide="ignore"):
+            rest = np.where(np.repeat(fans, fans) > 1, np.log1p(-np.minimum(chance, 1)), -np.inf)
+        return Arcs(first, piece, to, chance, np.log(chance), rest), number[begin]
 
 
 def lattice(path: str) -> Lattice:
@@ -126,9 +147,9 @@ def _uniform(x: np.ndarray) -> np.ndarray:
     return ((mix(x) >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
 
-def _walk(lat: Lattice, start: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _walk(arcs: Arcs, start: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A free sample of every unit at once: arcs in text order, and the place of each unit's first."""
-    first, _, to, chance, _ = lat.tables()
+    first, _, to, chance, _, _ = arcs
     live, state, rounds = np.arange(len(start)), start.copy(), []
     length = np.zeros(len(start), np.int64)
     while len(live):
@@ -158,28 +179,28 @@ def _cut_gumbel(mass: np.ndarray, limit: float, u: np.ndarray) -> np.ndarray:
         return np.where(np.isfinite(mass), mass - np.log(np.exp(np.minimum(mass - limit, 700)) - np.log(u)), -np.inf)
 
 
-def top_k(lat: Lattice, free: list[tuple[np.ndarray, np.ndarray]], seed: int, k: int) -> list[tuple[np.ndarray, float, float]]:
+def top_k(ways: Arcs, free: list[tuple[np.ndarray, np.ndarray]], seed: int, k: int) -> list[tuple[np.ndarray, float, float]]:
     """(arcs, log-probability, inclusion probability) of ``k`` distinct segmentations of one text, best first.
 
     ``free`` holds a free sample of every unit for each of the k, with unit places.
     """
-    first, _, to, chance, fans = lat.tables()
+    first, _, to, chance, log_chance, log_rest = ways
     rng = np.random.default_rng(seed)
     limit = -np.log(-np.log(rng.random()))
     found: list[tuple[np.ndarray, float]] = []
     heap: list[tuple[float, int, int, int, frozenset]] = []  # bound, order, parent, step, arcs left out there
     path, begun, barred = free[0][0], 0, frozenset()
     while True:
-        steps = chance[path]
-        logs = np.concatenate([[0.0], np.cumsum(np.log(steps))])
+        logs = np.concatenate([[0.0], np.cumsum(log_chance[path])])
         found.append((path, float(logs[-1])))
-        rest = 1 - steps[begun:]
-        rest[fans[path[begun:]] == 1] = 0
-        if barred and len(rest):
-            rest[0] = max(0.0, 1 - steps[begun] - sum(chance[a] for a in barred)) if len(barred) + 1 < fans[path[begun]] else 0
-        with np.errstate(divide="ignore"):
-            bounds = _cut_gumbel(logs[begun:-1] + np.log(np.maximum(rest, 0)), limit, rng.random(len(rest)))
-        for i in np.argsort(-bounds)[:k + 1]:  # no more than k of them can still be drawn
+        rest = log_rest[path[begun:]]
+        if barred:
+            state = int(np.searchsorted(first, path[begun], side="right")) - 1
+            others = [a for a in range(first[state], first[state + 1]) if a != path[begun] and a not in barred]
+            rest[0] = np.log(chance[others].sum()) if others else -np.inf
+        bounds = _cut_gumbel(logs[begun:-1] + rest, limit, rng.random(len(rest)))
+        best = np.argpartition(-bounds, k)[:k + 1] if len(bounds) > k + 1 else np.arange(len(bounds))
+        for i in best:  # no more than k of them can still be drawn
             if bounds[i] > -np.inf:
                 out = frozenset([int(path[begun + i])]) | (barred if i == 0 else frozenset())
                 heapq.heappush(heap, (-float(bounds[i]), len(found) * (1 << 40) + begun + int(i), len(found) - 1, begun + int(i), out))
@@ -215,7 +236,7 @@ def encode_samples(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lat = lattice(model)
         for batch in batches:
-            for part in slices(batch, "_text"):
+            for part in slices(batch, "_text", SLICE_BYTES):
                 texts = Texts(part.column("_text"))
                 data, offsets = texts.data, texts.offsets
                 cut = data == 32
@@ -223,29 +244,24 @@ def encode_samples(docs: DataFrame, model: str, key: str = "doc_id", text: str =
                 cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
                 start = np.flatnonzero(cut)
                 end = np.append(start[1:], len(data))
-                if len(lat.mass) > MAX_STATES:
-                    lat.clear()
-                hashes, where, back = np.unique(span_hash(data, start, end) if len(data) else np.zeros(0, np.uint64), return_index=True, return_inverse=True)
-                raw = data.tobytes()
-                for h, i in zip(hashes.tolist(), where.tolist()):
-                    if h not in lat.units:
-                        lat.units[h] = lat.unit(raw[start[i]:end[i]].decode())
-                states = np.array([lat.units[h] for h in hashes.tolist()], np.int64)[back]
+                hashes = span_hash(data, start, end) if len(data) else np.zeros(0, np.uint64)
+                _, where, back = np.unique(hashes, return_index=True, return_inverse=True)
+                ways, begins = lat.arcs(data, start[where], end[where])
+                states = begins[back]
                 edge = np.searchsorted(start, offsets)
                 row = np.repeat(np.arange(len(texts)), np.diff(edge))
                 seeds = part.column("_seed").to_numpy().view(np.uint64)
                 place = (np.arange(len(row)) - edge[:-1][row]).astype(np.uint64)
-                free = [_walk(lat, states, mix(seeds[row] + np.uint64(s)) + place * np.uint64(0xD1B54A32D192ED03)) for s in range(k)]
+                free = [_walk(ways, states, mix(seeds[row] + np.uint64(s)) + place * np.uint64(0xD1B54A32D192ED03)) for s in range(k)]
                 owner, number, ids, sizes, logs, chances = [], [], [], [], [], []
-                piece = lat.tables()[1]
                 for i in range(len(texts)):
                     a, b = edge[i], edge[i + 1]
                     own = [(arcs[p[a]:p[b]], p[a:b + 1] - p[a]) for arcs, p in free]
-                    found = top_k(lat, own, int(seeds[i]), k) if b > a else [(np.zeros(0, np.int64), 0.0, 1.0)]
+                    found = top_k(ways, own, int(seeds[i]), k) if b > a else [(np.zeros(0, np.int64), 0.0, 1.0)]
                     for s, (arcs, log, chance) in enumerate(found, 1):
                         owner.append(i)
                         number.append(s)
-                        ids.append(piece[arcs])
+                        ids.append(ways.piece[arcs])
                         sizes.append(len(arcs))
                         logs.append(log)
                         chances.append(chance)

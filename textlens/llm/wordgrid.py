@@ -7,7 +7,7 @@ a 64-bit hash each, and a text is only sliced out where an operator needs it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -101,12 +101,18 @@ class Words:
         return self.texts.data[self.start[i]:self.end[i]].tobytes()
 
 
-def span_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span, the same wherever the span lies."""
+def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to the 64-bit hash of each byte span, the same wherever the span lies."""
     n = len(data)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[data] * _power("up", _BASE, max(n, 1))[:n], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power("down", _INVERSE, n + 1)[start])
+    down = _power("down", _INVERSE, n + 1)
+    return lambda start, end: mix((sums[end] - sums[start]) * down[start])
+
+
+def span_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each byte span; see ``span_hasher``."""
+    return span_hasher(data)(start, end)
 
 
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
