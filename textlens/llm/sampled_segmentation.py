@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from textlens.llm.wordgrid import Texts, mix, slices, span_hash, span_hasher
 
-SLICE_BYTES = 1 << 22  # units recur, so a larger slice has fewer distinct ones to a byte
+SLICE_BYTES = 3 << 20  # units recur, so a larger slice has fewer distinct ones to a byte
 _lattices: dict[str, "Lattice"] = {}
 
 
@@ -86,9 +86,9 @@ class Lattice:
         count = int(size.sum())
         begin = np.cumsum(size) - size
         place = np.repeat(start - begin, size) + np.arange(count)
-        left = np.repeat(end, size) - place
-        order = np.argsort(left, kind="stable")
-        number = np.zeros(count + 1, np.int64)
+        left = (np.repeat(end, size) - place).astype(np.min_scalar_type(int(size.max(initial=0)) + len(self.beginnings)))
+        order = np.argsort(left, kind="stable").astype(np.int32)
+        number = np.zeros(count + 1, np.int32)
         number[order] = np.arange(1, count + 1)
         place, left = place[order], left[order]
 
@@ -121,7 +121,7 @@ class Lattice:
         first = np.concatenate([[0, 0], np.cumsum(fans)])
 
         mass, chance = np.zeros(count + 1), np.ones(len(log))
-        edges = np.searchsorted(left, np.arange(1, (left[-1] if count else 0) + 2)) + 1
+        edges = np.searchsorted(left, np.arange(1, int(size.max(initial=0)) + 2)) + 1
         for low, high in zip(edges, edges[1:]):
             a, b = first[low], first[high]
             total = log[a:b] + mass[to[a:b]]
@@ -191,9 +191,9 @@ def top_k(ways: Arcs, free: list[tuple[np.ndarray, np.ndarray]], seed: int, k: i
     heap: list[tuple[float, int, int, int, frozenset]] = []  # bound, order, parent, step, arcs left out there
     path, begun, barred = free[0][0], 0, frozenset()
     while True:
-        logs = np.concatenate([[0.0], np.cumsum(log_chance[path])])
+        logs = np.concatenate([[0.0], np.cumsum(log_chance.take(path))])
         found.append((path, float(logs[-1])))
-        rest = log_rest[path[begun:]]
+        rest = log_rest.take(path[begun:])
         if barred:
             state = int(np.searchsorted(first, path[begun], side="right")) - 1
             others = [a for a in range(first[state], first[state + 1]) if a != path[begun] and a not in barred]
