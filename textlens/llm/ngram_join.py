@@ -258,28 +258,21 @@ def _verified(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFr
     bins = int((nodes.agg(F.sum(weight)).first()[0] or 0) // BLOCK_WEIGHT) + 1
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = nodes.join(total, "cluster").withColumn("own", own)
-    wanted = placed.select("key", "node", "cluster", "own", "blocks")
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            sets = ShingleSets(part.column("_text"), n)
-            packed = [sets.hashes[a:b].tobytes() for a, b in zip(sets.first, sets.first[1:])]
-            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in ("node", "cluster", "own", "blocks")], pa.array(packed, pa.binary())],
-                                             ["node", "cluster", "own", "blocks", "set"])
-
-    sets = docs.join(wanted, "key").select("node", "cluster", "own", "blocks", "_text").mapInArrow(
-        build, "node long, cluster long, own int, blocks int, set binary")
-    pairs = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    texts = docs.join(placed.select("key", "node", "cluster", "own", "blocks"), "key")  # they travel in less space than their sets
+    pairs = (texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("part", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
              .withColumn("bin", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.xxhash64("cluster", "part"))))
 
     def link(group: pa.Table) -> pa.Table:
         cluster, node = group["cluster"].to_numpy(), group["node"].to_numpy()
-        packed = group["set"].to_pylist()
+        members: list[np.ndarray] = []
+        for part in _parts(group.combine_chunks().to_batches()):
+            made = ShingleSets(part.column("_text"), n)
+            members += [made.hashes[i:j] for i, j in zip(made.first, made.first[1:])]
         order = np.argsort(cluster, kind="stable")
         a, b = [], []
         for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
-            sets = [np.frombuffer(packed[i], np.uint64) for i in rows]
+            sets = [members[i] for i in rows]
             size = np.array([len(s) for s in sets])
             both = overlaps(np.concatenate(sets), np.repeat(np.arange(len(sets)), size), len(sets))
             linked = 100 * both >= percent * (size[:, None] + size - both)
@@ -289,7 +282,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFr
             b.append(node[rows[root[moved]]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    return pairs.select("bin", "cluster", "node", "set").groupBy("bin").applyInArrow(link, "a long, b long")
+    return pairs.select("bin", "cluster", "node", "_text").groupBy("bin").applyInArrow(link, "a long, b long")
 
 
 def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
