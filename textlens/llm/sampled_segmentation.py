@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from textlens.llm.wordgrid import Texts, mix, slices, span_hash, span_hasher
 
-SLICE_BYTES = 3 << 20  # units recur, so a larger slice has fewer distinct ones to a byte
+SLICE_BYTES = 3 << 19  # units recur, so a larger slice has fewer distinct ones to a byte
 _lattices: dict[str, "Lattice"] = {}
 
 
