@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from textlens.operators import sketches
 from textlens.plans import model_jobs, text_jobs
 from textlens.sources.tables import stop_words
 
@@ -106,3 +107,18 @@ def test_approx_document_frequency_within_bounds(spark, odd):
         assert true[r["term"]] >= d - 0.002 * n
     returned = {r["term"] for r in got}
     assert all(t in returned for t, c in true.items() if c > d + 0.002 * n)
+
+
+def test_document_frequency_of_long_documents_keeps_its_bound(spark):
+    # 1,000 terms a document, of which 100 are shared and the rest overflow a single sketch
+    pairs = spark.range(300).selectExpr("id as doc", "explode(sequence(1, 1000)) as n").selectExpr(
+        "if(n <= 100, concat('common', n), concat('rare', doc, '-', n)) as term")
+    got = sketches.approx_document_frequency(pairs, 300, k=100, error=0.02).collect()
+    assert [r["rank"] for r in got] == list(range(1, 101))
+    assert all(r["term"].startswith("common") and abs(r["est_df"] - 300) <= 6 for r in got)
+
+
+def test_distinct_tokens_of_classes_without_tokens(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "a"])], "label int, tokens array<string>")
+    assert {r["label"]: r["distinct_tokens"] for r in sketches.approx_distinct_tokens(docs).collect()} == {0: 0, 1: 2, None: 2}
+    assert {r["label"]: r["distinct_tokens"] for r in sketches.approx_distinct_tokens(docs.limit(0)).collect()} == {0: 0, 1: 0, None: 0}

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.text import elements
@@ -17,14 +17,15 @@ from textlens.operators.stats import rank_top
 # Frequent-items sketches bound the count error by about 3.5 / map size of
 # the stream length; the map holds maxItemsTracked / 0.75 slots.
 _ITEMS_ERROR_FACTOR = 3.5 * 0.75
-MAX_ITEMS_TRACKED = 1_000_000
+# Larger demands are spread over several sketches by a hash of the item.
+ITEMS_PER_SKETCH = 50_000
 # HLL sketch with 2^14 registers: relative standard error about 0.8%.
 HLL_LG_K = 14
 
 
 def items_tracked_for(error: float) -> int:
     """maxItemsTracked that bounds the count error by ``error`` times the stream length."""
-    return int(min(MAX_ITEMS_TRACKED, max(1_000, math.ceil(_ITEMS_ERROR_FACTOR / error))))
+    return max(1_000, math.ceil(_ITEMS_ERROR_FACTOR / error))
 
 
 def approx_top(items: DataFrame, k: int, error: float, by: tuple[str, ...] = (), item: str = "word",
@@ -33,8 +34,12 @@ def approx_top(items: DataFrame, k: int, error: float, by: tuple[str, ...] = (),
 
     ``error`` bounds each estimate as a share of the group's item count.
     """
-    tracked = items_tracked_for(error)
-    sk = F.expr(f"approx_top_k({item}, {max(k, 1) * 4}, {tracked})")
+    return _top_tracked(items, k, items_tracked_for(error), by, item, value)
+
+
+def _top_tracked(items: DataFrame, k: int, tracked: int, by: tuple[str, ...], item: str, value: str) -> DataFrame:
+    wanted = max(k, 1) * 4
+    sk = F.expr(f"approx_top_k({item}, {wanted}, {max(tracked, wanted)})")
     grouped = items.groupBy(*by).agg(sk.alias("_top")) if by else items.agg(sk.alias("_top"))
     est = grouped.select(*by, F.explode("_top").alias("e")).select(
         *by, F.col("e.item").alias(item), F.col("e.count").cast("bigint").alias(value))
@@ -47,6 +52,11 @@ def approx_top_words_by_label(docs: DataFrame, k: int = 30, error: float = 0.001
     return approx_top(words, k, error, ("label",))
 
 
+def _estimate(sketch: Column) -> Column:
+    """Distinct count of a sketch; no sketch means no items."""
+    return F.coalesce(F.hll_sketch_estimate(sketch).cast("bigint"), F.lit(0).cast("bigint")).alias("distinct_tokens")
+
+
 def approx_distinct_tokens(docs: DataFrame) -> DataFrame:
     """label, distinct_tokens: HLL estimates for label 0, label 1 and (label null) every row.
 
@@ -55,19 +65,24 @@ def approx_distinct_tokens(docs: DataFrame) -> DataFrame:
     """
     per = (elements(docs, "tokens", "t", "label")
            .groupBy("label").agg(F.hll_sketch_agg("t", HLL_LG_K).alias("s"))).persist()
-    by_label = per.where(F.col("label").isin(0, 1)).select(
-        "label", F.hll_sketch_estimate("s").cast("bigint").alias("distinct_tokens"))
-    overall = per.agg(F.hll_sketch_estimate(F.hll_union_agg("s")).cast("bigint").alias("distinct_tokens")).select(
-        F.lit(None).cast("int").alias("label"), "distinct_tokens")
+    labels = docs.sparkSession.range(2).select(F.col("id").cast("int").alias("label"))
+    by_label = labels.join(per, "label", "left").select("label", _estimate(F.col("s")))
+    overall = per.agg(F.hll_union_agg("s").alias("s")).select(F.lit(None).cast("int").alias("label"), _estimate(F.col("s")))
     return by_label.unionByName(overall)
 
 
 def approx_document_frequency(pairs: DataFrame, n_docs: int, k: int = 1000, error: float = 0.001) -> DataFrame:
     """rank, term, est_df from (doc, term) pairs, each pair once.
 
-    The sketch's stream is the pairs, so the error share is scaled by
-    n_docs / pairs to bound each estimate by ``error * n_docs``.
+    Each estimate is within ``error * n_docs``. A sketch's error grows with the
+    pairs it has seen, so terms are hashed to several sketches, each sized for
+    the fullest one. A sketch as large as its stream is exact.
     """
-    n_pairs = pairs.count()
-    share = error * n_docs / max(n_pairs, 1)
-    return approx_top(pairs.select("term"), k, share, item="term", value="est_df")
+    def needed(n: int) -> int:
+        return min(n, math.ceil(_ITEMS_ERROR_FACTOR * n / (error * max(n_docs, 1))))
+
+    sketches = needed(pairs.count()) // ITEMS_PER_SKETCH + 1
+    placed = pairs.select("term", F.pmod(F.xxhash64("term"), F.lit(sketches)).alias("sketch"))
+    fullest = placed.groupBy("sketch").count().agg(F.max("count")).first()[0] or 0
+    tops = _top_tracked(placed, k, needed(fullest), ("sketch",), "term", "est_df")
+    return rank_top(tops.select("term", "est_df"), k, (), value="est_df", item="term")
