@@ -22,8 +22,9 @@ def test_replaces_consistently(spark):
     assert a and a[1].lower() == a[2].lower() != "jane.doe7@mail.example.com" and a[1][0].isupper()
     b = re.fullmatch(r"Call (\+\d \d{3} \d{3} \d{4}) or (\+\d{11}); card (\d{4} \d{4} \d{4} \d{4}), host (\d+\.\d+\.\d+\.\d+)\.", out[1])
     assert b and len({re.sub(r"\D", "", x) for x in (a[3], b[1], b[2])}) == 1 and "5552442" not in re.sub(r"\D", "", b[1])
-    c = re.fullmatch(r"Dr\. (\w+) met (\w+) Smith and (\w+) Петров\.", out[2])
-    assert c and c[1] != "Müller" and c[2] in s.GIVEN[1] and c[3] in s.GIVEN[2] and c[2] != "Mary" and c[3] != "Иван"
+    c = re.fullmatch(r"Dr\. (\w+) met (\w+) (\w+) and (\w+) (\w+)\.", out[2])
+    assert c and c[1] != "Müller" and c[2] in s.GIVEN[1] and c[4] in s.GIVEN[2] and c[2] != "Mary" and c[4] != "Иван"
+    assert c[3] != "Smith" and c[3].isascii() and c[5] != "Петров" and not c[5].isascii() and c[3].istitle() and c[5].istitle()
     assert s.replace_personal_data(docs.limit(0), "key").count() == 0
 
 

@@ -18,7 +18,7 @@ from textlens.llm.tables import stored
 
 # Kinds in order of precedence; each starts at the edge of a run of its own characters, so a search stays linear.
 KINDS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,126}",
     "ip": r"(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?![\d.]*\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
@@ -32,9 +32,18 @@ GIVEN = (
     "Иван Сергей Алексей Дмитрий Андрей Николай".split(),
     "Мария Анна Елена Ольга Наталья Татьяна".split(),
 )
-KINDS["given"] = r"(?<!\w)(?:" + "|".join(n for names in GIVEN for n in names) + r")(?= \p{Lu}\p{Ll})"
-KINDS["surname"] = r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Sr|Sra)\.? )\p{Lu}\p{L}+"
-PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
+NAMES = "|".join(n for names in GIVEN for n in names)
+KINDS["given"] = rf"(?<![\w\p{{L}}])(?:{NAMES})(?= \p{{Lu}}\p{{Ll}})"
+KINDS["surname"] = rf"(?<=(?<![\w\p{{L}}])(?:(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Sr|Sra)\.?|{NAMES}) )\p{{Lu}}\p{{L}}+"
+
+
+def _any(*kinds: str) -> str:
+    return "|".join(f"(?:{KINDS[k]})" for k in kinds)
+
+
+# Most places in a text are ruled out by one character before any kind is tried; only an address may follow a letter.
+PATTERN = (rf"(?<!\w)(?:{_any('email')}|(?=[\d+(])(?:{_any('ip', 'ssn', 'phone', 'card')})|(?=\p{{Lu}})(?:{_any('iban', 'given', 'surname')}))"
+           rf"|(?=\d)(?:{KINDS['ip']})")
 DIGIT_KINDS = ("ssn", "phone", "card")
 # characters that stand in for each other
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "àâéèêëîïôöùûüäáíóú")
@@ -44,7 +53,7 @@ def _kind(match: Column) -> Column:
     out = F.lit(None).cast("string")
     for kind, pattern in reversed(KINDS.items()):
         plain = pattern.split("(?<=")[0] if kind != "surname" else r"\p{Lu}\p{L}+"
-        plain = plain if kind != "given" else r"(?:" + "|".join(n for names in GIVEN for n in names) + ")"
+        plain = plain if kind != "given" else f"(?:{NAMES})"
         out = F.when(match.rlike(rf"^(?:{plain})$"), kind).otherwise(out)
     return out
 
@@ -120,16 +129,16 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     Rows without personal data, null and empty texts come back unchanged with 0.
     Equal rows stay equal rows; other columns are ignored.
     """
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    personal = F.coalesce(F.col("_text").rlike(PATTERN), F.lit(False))
-    found = rows.where(personal).select("_key", F.xxhash64("_text").alias("_hash"), F.posexplode(F.regexp_extract_all("_text", F.lit(PATTERN), F.lit(0))).alias("_at", "_match"))
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
+    # an outer explode, since Spark would search every text a second time to filter for an inner one
+    found = rows.select("_key", "_hash", F.posexplode_outer(F.regexp_extract_all("_text", F.lit(PATTERN), F.lit(0))).alias("_at", "_match")).where("_match is not null")
     found = found.withColumn("kind", _kind(F.col("_match"))).withColumn("entity", _entity(F.col("kind"), F.col("_match")))
     found = stored(found, "personal-data")
     named = found.join(assign_surrogates(found, secret), ["kind", "entity"])
     new = F.struct("_at", _laid_over(F.col("_match"), F.col("kind"), F.col("surrogate")).alias("new"))
-    per_text = named.groupBy("_key", "_hash").agg(F.array_sort(F.collect_set(new)).alias("_new"))
+    per_text = named.groupBy(F.col("_key").alias("_of"), F.col("_hash").alias("_same")).agg(F.array_sort(F.collect_set(new)).alias("_new"))
     pieces = F.split("_text", PATTERN, -1)
     joined = F.array_join(F.transform(pieces, lambda p, i: F.concat(p, F.coalesce(F.get(F.col("_new"), i)["new"], F.lit("")))), "")
-    changed = (rows.where(personal).withColumn("_hash", F.xxhash64("_text")).join(per_text, ["_key", "_hash"])
-               .select(F.col("_key").alias(key), joined.alias(text), F.size("_new").cast("long").alias("n_replaced")))
-    return changed.union(rows.where(~personal).select(F.col("_key"), F.col("_text"), F.lit(0).cast("long")))
+    return (rows.join(per_text, F.col("_key").eqNullSafe(F.col("_of")) & (F.col("_hash") == F.col("_same")), "left")
+            .select(F.col("_key").alias(key), F.when(F.col("_new").isNull(), F.col("_text")).otherwise(joined).alias(text),
+                    F.coalesce(F.size("_new"), F.lit(0)).cast("long").alias("n_replaced")))
