@@ -71,3 +71,11 @@ def test_overlaps_and_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 60), (60, 70), (5, 5)]
     found = dict(tuple(r) for r in components(spark.createDataFrame(chain, "a long, b long")).collect())
     assert found == {i: 0 for i in range(41)} | {60: 60, 70: 60, 100: 60}
+
+
+def test_bitmap_keeps_every_wanted_key(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id as key", "'text' as _text")
+    wanted = docs.where("key % 7 = 0").select("key")
+    kept = {r.key for r in nj._likely(docs, wanted).collect()}
+    assert {k for k in range(-5000, 5000) if k % 7 == 0} <= kept and len(kept) < 1500
+    assert nj._likely(docs, wanted.limit(0)).count() == 0

@@ -35,6 +35,7 @@ BLOCK_WEIGHT = 1 << 21
 LEAST_WEIGHT = 1 << 11
 HELD_POSTINGS = 1 << 21
 DENSE_LIST = 24
+WANTED_BITS = 26
 
 
 def required_overlap(a, b, percent: int):
@@ -248,6 +249,16 @@ def _connect(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _likely(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is in ``keys``, and few others: a broadcast bitmap of at most eight megabytes keeps the rest out of a shuffle."""
+    slot = F.pmod(F.xxhash64("key"), F.lit(1 << WANTED_BITS)) + 1
+    bitmap = keys.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    marked = docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("bucket"))
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """True links within the clusters; ``nodes`` has key, node, cluster and size of one document for each node.
 
@@ -258,7 +269,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFr
     bins = int((nodes.agg(F.sum(weight)).first()[0] or 0) // BLOCK_WEIGHT) + 1
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = nodes.join(total, "cluster").withColumn("own", own)
-    texts = docs.join(placed.select("key", "node", "cluster", "own", "blocks"), "key")  # they travel in less space than their sets
+    texts = _likely(docs, nodes).join(placed.select("key", "node", "cluster", "own", "blocks"), "key")  # they travel in less space than their sets
     pairs = (texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("part", F.struct(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
              .withColumn("bin", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.xxhash64("cluster", "part"))))
