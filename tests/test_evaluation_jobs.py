@@ -24,6 +24,7 @@ CHECKED = [
     ("load_dataset_stats_reports", jobs.load_dataset_stats_reports, sql.LOAD_DATASET_STATS_REPORTS_SQL),
     ("load_top_words_reports", jobs.load_top_words_reports, sql.LOAD_TOP_WORDS_REPORTS_SQL),
     ("movie_error_rates", jobs.movie_error_rates, sql.MOVIE_ERROR_RATES_SQL),
+    ("probability_quality", jobs.probability_quality, sql.PROBABILITY_QUALITY_SQL),
 ]
 
 

@@ -7,10 +7,11 @@ asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.metrics import ratio, round_half_up
+from textlens.storage import checkpointed
 
 # The seven models of a training run, in the order they are fitted and reported.
 MODEL_ORDER = [
@@ -156,3 +157,32 @@ def evaluation_documents(board: DataFrame, counts: DataFrame, report: DataFrame)
     return (body.groupBy("run_id")
             .agg(F.map_from_entries(F.transform(ordered, lambda e: F.struct(e["model"], e["v"]))).alias("m"))
             .select("run_id", F.to_json("m").alias("json")))
+
+
+def probability_quality(predictions: DataFrame, by: tuple[str, ...] = ("run_id", "model")) -> DataFrame:
+    """*by, scored, roc_auc, brier_score of the rows with a label of 0 or 1 and a probability from 0 to 1.
+
+    Equal probabilities of a model become one row with its class counts. These
+    rows are cut into ranges, so that counting the negatives below each one
+    takes a running sum inside every range and another over the range totals,
+    and no task sees a whole model.
+    """
+    p, ranges = F.col("p"), [*by, "range"]
+    usable = F.col("label").isin(0, 1) & F.col("probability").between(0, 1)
+    values = (predictions.withColumn("p", F.when(usable, F.col("probability"))).groupBy(*by, "p")
+              .agg(F.count_if(p.isNotNull() & (F.col("label") == 1)).alias("ones"),
+                   F.count_if(p.isNotNull() & (F.col("label") == 0)).alias("zeros")))
+    cut = checkpointed(values.repartitionByRange(*by, "p").withColumn("range", F.spark_partition_id()))
+    before = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (cut.groupBy(*ranges).agg(F.sum("zeros").alias("inside"))
+               .select(*[F.col(c).alias(f"_{c}") for c in ranges], F.coalesce(F.sum("inside").over(before), F.lit(0)).alias("offset")))
+    same = F.lit(True)
+    for c in ranges:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    lower = Window.partitionBy(*ranges).orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("offset") + F.coalesce("lower", F.lit(0)) + F.col("zeros") / 2
+    ones, zeros = F.sum("ones"), F.sum("zeros")
+    return (cut.withColumn("lower", F.sum("zeros").over(lower)).join(offsets, same).groupBy(*by)
+            .agg((ones + zeros).alias("scored"),
+                 F.try_divide(F.sum(F.col("ones") * below), ones.cast("double") * zeros).alias("roc_auc"),
+                 F.try_divide(F.sum(F.col("ones") * (1 - p) * (1 - p) + F.col("zeros") * p * p), ones + zeros).alias("brier_score")))

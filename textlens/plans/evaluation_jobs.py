@@ -107,3 +107,8 @@ def movie_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("reviews"),
                 F.count_if(F.col("label") != F.col("prediction")).alias("errors")))
     return per.withColumn("error_rate", F.col("errors") / F.col("reviews"))
+
+
+def probability_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """run_id, model, scored, roc_auc, brier_score: how well stored probabilities rank reviews, and how far they are off."""
+    return ev.probability_quality(read_table(spark, tables_dir, MODEL_PREDICTIONS))

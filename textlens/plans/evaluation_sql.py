@@ -120,3 +120,14 @@ MOVIE_ERROR_RATES_SQL = """
 SELECT p.run_id, p.model, r.movie_id, count(*) AS reviews, count(*) FILTER (WHERE p.label <> p.prediction) AS errors,
        count(*) FILTER (WHERE p.label <> p.prediction) / count(*) AS error_rate
 FROM model_predictions p JOIN review_splits r ON p.doc_id = r.doc_id WHERE r.movie_id IS NOT NULL GROUP BY ALL"""
+
+PROBABILITY_QUALITY_SQL = """WITH
+ok AS (SELECT run_id, model, label, probability AS p FROM model_predictions WHERE label IN (0, 1) AND probability BETWEEN 0 AND 1),
+ranked AS (SELECT *, rank() OVER (PARTITION BY run_id, model ORDER BY p)
+                     + (count(*) OVER (PARTITION BY run_id, model, p) - 1) / 2 AS mean_rank FROM ok),
+s AS (SELECT run_id, model, count(*) AS n, sum(label) AS ones, sum(mean_rank) FILTER (WHERE label = 1) AS ranks,
+             avg((p - label) * (p - label)) AS brier FROM ranked GROUP BY ALL),
+g AS (SELECT DISTINCT run_id, model FROM model_predictions)
+SELECT g.run_id, g.model, coalesce(n, 0) AS scored,
+       CASE WHEN ones > 0 AND ones < n THEN (ranks - ones * (ones + 1) / 2) / (ones * (n - ones)) END AS roc_auc, brier AS brier_score
+FROM g LEFT JOIN s ON g.run_id IS NOT DISTINCT FROM s.run_id AND g.model IS NOT DISTINCT FROM s.model"""

@@ -87,34 +87,44 @@ def inbox_top_words_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFr
     return stats.rank_top(stats.token_counts(scored, ("sentiment",)), 30, ("sentiment",))
 
 
-def saved_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """model, test_rows and the four rounded scores of every saved model on the current test rows.
+def saved_model_names(weights: DataFrame) -> list[str]:
+    """Names of all saved models, each checked to be complete."""
+    names = [r["model"] for r in collect_bounded(weights.select("model").distinct(), 10_000, "saved models")]
+    for name in names:
+        model_io.validated_weights(weights, name)
+    return names
+
+
+def predict_with_each(prepared: DataFrame, weights: DataFrame, names: list[str], key: str) -> DataFrame:
+    """model, label, prediction of every prepared text under every saved model.
 
     All models are scored in one pass: term weights are computed per
-    (review, model) against each model's own idf, and a review without terms
+    (text, model) against each model's own idf, and a text without terms
     gets its model's intercept.
     """
-    table = read_table(spark, tables_dir, MODEL_WEIGHTS)
-    names = [r["model"] for r in collect_bounded(table.select("model").distinct(), 10_000, "saved models")]
-    weights = checkpointed(table)
-    for name in names:
-        model_io.validated_weights(weights, name)
-    test = split_reviews(spark, tables_dir, carry=("text",)).where(F.col("subset") == "test")
-    prepared = text_prep.preprocess(test.select("doc_id", "label", "text"), Dictionaries.load(spark, tables_dir),
-                                    keep=("label",))
-    counts = features.ngram_counts(prepared)
+    counts = features.ngram_counts(prepared, key=key)
     model_terms = F.broadcast(weights.select("model", "term", "idf", "coef"))
     raw = (counts.join(model_terms, "term")
-           .select("doc_id", "model", "coef",
+           .select(key, "model", "coef",
                    ((F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")).alias("raw")))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("doc_id", "model")))
-    dots = (raw.select("doc_id", "model", (F.col("raw") / norm * F.col("coef")).alias("c"))
-            .groupBy("doc_id", "model").agg(F.sum("c").alias("dot")))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key, "model")))
+    dots = (raw.select(key, "model", (F.col("raw") / norm * F.col("coef")).alias("c"))
+            .groupBy(key, "model").agg(F.sum("c").alias("dot")))
     intercepts = F.broadcast(weights.groupBy("model").agg(F.first("intercept").alias("intercept")))
-    grid = prepared.select("doc_id", "label", F.explode(F.array(*[F.lit(n) for n in names])).alias("model"))
-    scored = (grid.join(dots, ["doc_id", "model"], "left").join(intercepts, "model")
-              .select("model", "label",
-                      ((F.col("intercept") + F.coalesce("dot", F.lit(0.0))) > 0).cast("int").alias("prediction")))
+    grid = prepared.select(key, "label", F.explode(F.array(*[F.lit(n) for n in names])).alias("model"))
+    return (grid.join(dots, [key, "model"], "left").join(intercepts, "model")
+            .select("model", "label",
+                    ((F.col("intercept") + F.coalesce("dot", F.lit(0.0))) > 0).cast("int").alias("prediction")))
+
+
+def saved_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """model, test_rows and the four rounded scores of every saved model on the current test rows."""
+    weights = checkpointed(read_table(spark, tables_dir, MODEL_WEIGHTS))
+    names = saved_model_names(weights)
+    test = split_reviews(spark, tables_dir, carry=("text",)).where(F.col("subset") == "test")
+    prepared = text_prep.preprocess(test.select("doc_id", "label", "text"), Dictionaries.load(spark, tables_dir),
+                                    keep=("label",))
+    scored = predict_with_each(prepared, weights, names, "doc_id")
     counts4 = evaluation.confusion_counts(scored, by=("model",))
     board = evaluation.scores(counts4, by=("model",))
     n = (counts4.select("model", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("test_rows")))

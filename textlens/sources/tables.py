@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 REVIEW_SPLITS = "review_splits"
 REVIEW_INBOX = "review_inbox"
+INBOX_LABELS = "inbox_labels"
 MODEL_PREDICTIONS = "model_predictions"
 RUN_REPORTS = "run_reports"
 MODEL_WEIGHTS = "model_weights"
