@@ -69,3 +69,11 @@ def test_split_ignores_partitioning(spark, odd):
 @pytest.mark.parametrize("name,job,sql", CHECKED[3:], ids=[c[0] for c in CHECKED[3:]])
 def test_matches_reference_sql_at_scale(spark, sf001, duck001, name, job, sql):
     assert_same_rows(job(spark, sf001), duck001.execute(sql).fetchall())
+
+
+def test_appends_split_tables_by_column_name(spark, tmp_path):
+    spark.createDataFrame([(1, "good", 1), (2, None, None)], "doc_id long, text string, label int").write.parquet(str(tmp_path / "a"))
+    spark.createDataFrame([(0, 3, "good"), (7, 4, "odd")], "label int, doc_id long, text string").write.parquet(str(tmp_path / "b"))
+    out = corpus_jobs.append_split_tables(spark, {"train": str(tmp_path / "a"), "test": str(tmp_path / "b")}, str(tmp_path / "out"))
+    assert sorted(map(tuple, out.collect())) == [(1, "train", "good", 1, "positive"), (2, "train", None, None, None),
+                                                 (3, "test", "good", 0, "negative"), (4, "test", "odd", 7, None)]
