@@ -78,11 +78,12 @@ def scan_unseen(versions: DataFrame, key: str = "doc_id", text: str = "text", ru
                 ledger: DataFrame | None = None) -> DataFrame:
     """New ledger rows: one per (blob, rule version) that ``ledger`` lacks, with the spans found (often none).
 
-    ``versions`` holds one row per stored version of a text under a unique
-    ``key``; the text of one row per unseen blob is scanned. An empty table
-    gives no rows. Other columns are ignored.
+    ``versions`` holds one row per stored version of a text; the text of one row
+    per unseen blob is scanned. Keys may be null or repeated: they only spread
+    the copies of a blob. An empty table gives no rows. Other columns are ignored.
     """
-    blobs = versions.select(F.col(key).alias("_key"), address(text).alias("blob")).groupBy("blob").agg(F.min("_key").alias("_key"))
+    texts = versions.select(F.xxhash64(key).alias("_key"), address(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    blobs = texts.groupBy("blob").agg(F.min("_key").alias("_key"))
     names = [f"{r.kind}@{r.version}" for r in rules]
     if ledger is None:
         due = blobs.withColumn("_due", F.array(*[F.lit(n) for n in names]))
@@ -90,8 +91,7 @@ def scan_unseen(versions: DataFrame, key: str = "doc_id", text: str = "text", ru
         seen = (ledger.groupBy("blob").agg(F.collect_set(F.concat_ws("@", "rule", "version")).alias("_seen")))
         left = F.array_except(F.array(*[F.lit(n) for n in names]), F.coalesce("_seen", F.array().cast("array<string>")))
         due = blobs.join(seen, "blob", "left").withColumn("_due", left).drop("_seen").where(F.size("_due") > 0)
-    texts = versions.select(F.col(key).alias("_key"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    found = texts.join(due, "_key").select("blob", F.array(*[
+    found = texts.join(due, ["_key", "blob"]).dropDuplicates(["_key", "blob"]).select("blob", F.array(*[
         F.when(F.array_contains("_due", n), F.struct(
             F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version"), rule_spans(F.col("_text"), r).alias("spans")))
         for n, r in zip(names, rules)]).alias("_found"))
