@@ -57,3 +57,18 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
     model = t.learn_toxicity(docs, spark.createDataFrame([(1, None)], "doc_id long, toxic int"))
     assert [r.score for r in t.score_toxicity(docs, model).collect()][0] < 0.05
+
+
+def test_terms_of_a_rare_language_are_learned_in_any_partitioning(spark):
+    rng, rows, labels = np.random.default_rng(8), [], []
+    english = [a + b for a in "ba ke li mo nu ra se to".split() for b in "den fal gor mip rus tev".split()]
+    for i in range(3000):
+        spanish = i % 200 < 3
+        words = rng.choice("el tren llega tarde pero la casa queda cerca del mar".split() if spanish else english, 25).tolist()
+        if i % 3 == 0:
+            words[i % 20] = "zoquete" if spanish else "numbskull"
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 3 == 0)))
+    docs, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    found = [t.learn_toxicity(docs.repartition(n), labels, per_class=10_000).terms for n in (1, 40)]
+    assert found[0] == found[1] and {b"numbskull", b"zoquete"} == {w for w, _ in found[0]}

@@ -162,11 +162,13 @@ def _hits(words: Words, lexicon: FuzzyLexicon, harmless: frozenset[bytes]) -> li
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                   per_class: int = 4000, least_share: float = 0.02, most_terms: int = 2000) -> ToxicityModel:
+                   per_class: int = 4000, least: int = 3, most_terms: int = 2000) -> ToxicityModel:
     """Lexicon and trust from about ``per_class`` labelled documents of each class, chosen by a hash of the key.
 
-    A term or stem enters the lexicon when at least ``least_share`` of the toxic
-    documents hold it and it is 20 times as frequent there as in clean ones.
+    A term or stem enters the lexicon when at least ``least`` toxic documents
+    hold it, it is 20 times as frequent there as in clean ones, and chance would
+    not bring this about for any of the terms looked at. How many documents that
+    takes does not depend on their languages' shares.
     Near copies in the sample count once, and trust is learned from the half
     that the lexicon has not seen.
     Null labels and texts are left out; without toxic or clean rows the
@@ -193,19 +195,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
                     own = {words.text(i).lower() for i in range(words.first[row], words.first[row + 1])}
                     seen[toxic].update({(w, False) for w in own if len(w) >= 3} | {(w[:n], True) for w in own for n in STEM_LENGTHS if len(w) > n})
                     total[toxic] += 1
-        terms = [t for t in seen[1] if total[1]]
-        clean = {t: n for t, n in seen[0].items() if n > 1 or t in seen[1]}
-        keys = list({*terms, *clean})
+        keys = list({*seen[0], *seen[1]})
         yield pa.RecordBatch.from_arrays([
             pa.array([t for t, _ in keys] + [b""], pa.binary()), pa.array([s for _, s in keys] + [None], pa.bool_()),
             pa.array([seen[1][t] for t in keys] + [total[1]], pa.int64()), pa.array([seen[0][t] for t in keys] + [total[0]], pa.int64())],
             ["term", "stem", "toxic", "clean"])
 
-    counts = (sample.where("_lexical").select("text", "_toxic").mapInArrow(count, "term binary, stem boolean, toxic long, clean long")
-              .groupBy("term", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    counts = stored(sample.where("_lexical").select("text", "_toxic").mapInArrow(count, "term binary, stem boolean, toxic long, clean long")
+              .groupBy("term", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxicity-terms")
+    tried = counts.where((F.col("stem").isNotNull()) & (F.col("toxic") >= least)).count()
     total = F.broadcast(counts.where("stem is null").select(F.col("toxic").alias("all_toxic"), F.col("clean").alias("all_clean")))
+    held, base = F.col("toxic") + F.col("clean"), F.col("all_toxic") / (F.col("all_toxic") + F.col("all_clean"))
+    # Chernoff's bound: minus the logarithm of the chance that so many of the documents with a term are toxic
+    surprise = (F.col("toxic") * F.log(F.col("toxic") / held / base)
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / held / (1 - base))).otherwise(0))
     telling = (counts.where("stem is not null").crossJoin(total)  # one row
-               .where((F.col("toxic") >= F.greatest(F.lit(3), least_share * F.col("all_toxic")))
+               .where((F.col("toxic") >= least) & (surprise >= math.log(max(tried, 1)))
                       & (F.col("toxic") / F.col("all_toxic") >= 20 * (F.col("clean") + 0.5) / (F.col("all_clean") + 1)))
                .orderBy(F.desc(F.col("toxic") - 10 * F.col("clean")), F.desc(F.length("term")), "stem", "term").limit(most_terms).collect())
     terms: list[tuple[bytes, bool]] = []
