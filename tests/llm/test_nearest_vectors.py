@@ -41,3 +41,19 @@ def test_few_and_no_rows(spark):
     got = sorted(tuple(r) for r in nearest_vectors(df, F.col("vec_id") % 20 == 0).collect())
     assert [(q, r, v) for q, r, v, _ in got] == [(0, 1, 20), (0, 2, 1), (20, 1, 0), (20, 2, 1)]
     assert nearest_vectors(df.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_one_long_vector_and_small_tables(spark):
+    x = np.random.default_rng(6).normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 10
+    # with a single table and probe, few queries meet enough candidates
+    for n, least, few in ((3000, 0.9, {}), (3000, 0.5, {"tables": 1, "probes": 1}), (40, 1, {}), (12, 1, {})):
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x[:n])], "vec_id long, embedding array<double>")
+        got = {}
+        for r in nearest_vectors(df, F.col("vec_id") % 20 == 0, **few).collect():
+            got.setdefault(r.query_id, set()).add(r.vec_id)
+        k = min(20, n - 1)
+        assert set(got) == set(range(0, n, 20)) and {len(v) for v in got.values()} == {k}
+        true = {q: {i for i in np.argsort(-x[:n] @ x[q])[:k + 1] if i != q} for q in got}
+        assert sum(len(true[q] & got[q]) for q in got) >= least * k * len(got)
