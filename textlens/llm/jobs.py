@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlens.llm import (decontamination, language_spans, masked_lm, nearest_vectors, ngram_join,
-                          sampled_segmentation, secret_ledger, surrogates, token_records, toxicity)
+                          sampled_segmentation, secret_ledger, simhash_groups, surrogates, token_records, toxicity)
 from textlens.llm.tables import documents, stored
 from textlens.sources.tables import read_table
 
@@ -75,6 +75,11 @@ def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.join_similar(documents(spark, tables_dir))
 
 
+def group_documents_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in two bits at most."""
+    return simhash_groups.group_by_fingerprint(documents(spark, tables_dir))
+
+
 def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a masked model of all documents."""
     return masked_lm.score_documents(documents(spark, tables_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textlens.sources.tables import read_table
 from textlens.storage import storage_root
@@ -25,3 +26,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, frequent: int = 1000) -> DataFrame:
+    """Left join of ``rows`` with ``table``, which has one row for each ``key``.
+
+    The most frequent keys of ``rows``, ``frequent`` at most, are broadcast with
+    what the table says of them. Every other key has less than one in
+    ``frequent`` of all rows, so no task receives much more than its share.
+    """
+    top = stored(rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(frequent).join(table, key, "left").drop("count"), "frequent-keys")
+    return (rows.join(F.broadcast(top), key)
+            .unionByName(rows.join(F.broadcast(top.select(key)), key, "left_anti").join(table, key, "left")))
