@@ -47,5 +47,7 @@ def test_viterbi_equals_search_over_all_paths():
 
 
 def test_no_labelled_rows(spark):
-    with pytest.raises(ValueError):
-        ls.learn_languages(spark.createDataFrame([(1, None, None)], "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(1, None, None), (2, "some words", None)], "doc_id long, text string, lang string")
+    for given in (docs, docs.limit(0)):
+        got = ls.label_languages(given, ls.learn_languages(given))
+        assert sorted(map(tuple, got.collect())) == [(i, "und", 0.0, []) for i in (1, 2)][:given.count()]

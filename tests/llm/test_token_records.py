@@ -8,21 +8,22 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from textlens.llm import token_records as tr
 from textlens.llm.wordgrid import Texts
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-ODD = [None, "", " ", "a", "Hello  world's\n\n end \t x", "é   b 😀 c ", "<|endoftext|> <|endoftext|>", "it's we'LL 12 3.4 --- ##", " lead", "trail ", "a\u0085 b"]
+ODD = [None, "", " ", "a", "Hello  world's\n\n end \t x", "é   b 😀 c ", "<|endoftext|> <|endoftext|>", "it's we'LL 12 3.4 --- ##", " lead", "trail ", "a\u0085 b", "x \xa0 \xa0", "\xa0 a", "\u3000 \u2003 b", "a<|endoftext|> b  <|endoftext|>c"]
 
 
 def plain(texts):
-    tokenizer = tr.encoder(PATH).tokenizer
+    tokenizer = Tokenizer.from_file(PATH)
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from(list("ab'sT1. \n\t  \u0085é😀,_")), max_size=14), max_size=5))
+@given(st.lists(st.lists(st.sampled_from([*"ab'sT1. \n\t  \u0085\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u1000éр😀,_", "<|endoftext|>"]), max_size=14).map("".join), max_size=5))
 def test_cached_ids_equal_the_tokenizer(texts):
     ids, edge = tr.encoder(PATH).encode(Texts(pa.array(texts + ODD, pa.string())))
     assert [ids[a:b].tolist() for a, b in zip(edge, edge[1:])] == plain(texts + ODD)

@@ -66,12 +66,12 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key
                     per_language: int = 2000, smoothing: float = 0.5) -> LanguageModel:
     """Count trigrams in about ``per_language`` labelled documents of each language, chosen by a hash of the key.
 
-    Rows without text or language are left out. Raises when no labelled row is left.
+    Rows without text or language are left out. A model without any labelled row knows no language.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     sizes = {r.lang: r["count"] for r in collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "the set of languages")}
     if not sizes:
-        raise ValueError("no labelled documents to learn languages from")
+        return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32), np.zeros((len(SCRIPT_BYTES), 0), bool))
     languages = sorted(sizes)
     share = F.lit(0.0)
     for name in languages:
@@ -184,9 +184,13 @@ def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
 
     The prediction is the language that holds most letters. The score is its
     share of them, lowered where the languages are hard to tell apart. A null
-    text or one without letters is ``und`` with score 0. Rows are independent:
+    text or one without letters is ``und`` with score 0, and so is every text if
+    the model knows no language. Rows are independent:
     repeated rows repeat in the result, and other columns are ignored.
     """
+    if not model.languages:
+        none = F.array().cast("array<struct<start:int,end:int,lang:string>>")
+        return docs.select(key, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), none.alias("spans"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[key].dataType.simpleString()
 

@@ -165,10 +165,14 @@ def _meet(points: DataFrame, places, n_cells: int, dims: int, k: int) -> DataFra
         for low in range(0, len(mine) if len(names) else 0, 512):
             scores = mine[low:low + 512] @ points_.T
             n = min(k + 1, len(names))
-            top = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-            out_q.append(np.repeat(theirs[low:low + 512], n))
-            out_i.append(names[top].ravel())
-            out_s.append(np.take_along_axis(scores, top, 1).ravel())
+            least = -np.partition(-scores, n - 1, axis=1)[:, n - 1:n]
+            q, near = np.nonzero(scores >= least)  # more than n where scores are equal: the smallest ids stay
+            s = scores[q, near]
+            order = np.lexsort((names[near], -s, q))
+            order = order[np.arange(len(q)) - np.searchsorted(q, q) < n]
+            out_q.append(theirs[low:low + 512][q[order]])
+            out_i.append(names[near[order]])
+            out_s.append(s[order])
         join = (lambda a, t: np.concatenate(a) if a else np.zeros(0, t))
         return pa.table({"head": join(out_q, np.int64), "near": join(out_i, np.int64), "score": join(out_s, np.float64)})
 

@@ -29,12 +29,21 @@ CACHED_UNITS = 1_000_000
 _encoders: dict[str, "CachedEncoder"] = {}
 
 
+def _ends_in_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the UTF-8 character before each place is white space beyond ASCII."""
+    a, b, c = (data[at - k] for k in (3, 2, 1))
+    two = (b == 0xC2) & ((c == 0x85) | (c == 0xA0))  # next line, no-break space
+    general = (a == 0xE2) & (b == 0x80) & ((c <= 0x8A) | (c == 0xA8) | (c == 0xA9) | (c == 0xAF))  # U+2000 to 200A, 2028, 2029, 202F
+    rest = (a == 0xE1) & (b == 0x9A) & (c == 0x80) | (a == 0xE2) & (b == 0x81) & (c == 0x9F) | (a == 0xE3) & (b == 0x80) & (c == 0x80)
+    return two | general | rest
+
+
 class CachedEncoder:
     """A byte-level BPE tokenizer that encodes each distinct piece of text once.
 
-    Texts are cut before every blank that follows a character other than ASCII
-    white space. The tokenizer's own pattern always cuts there, so the ids of
-    the pieces, joined, are the ids of the text. New pieces are encoded in one
+    Texts are cut before every blank that follows a character other than white
+    space. The tokenizer's own pattern always cuts there, so the ids of the
+    pieces, joined, are the ids of the text. New pieces are encoded in one
     string; the number of bytes that each id stands for tells them apart.
     """
 
@@ -43,7 +52,6 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
         self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
@@ -63,6 +71,10 @@ class CachedEncoder:
         blank = (data == 32) | ((data >= 9) & (data <= 13))
         cut = data == 32
         cut[1:] &= ~blank[:-1]
+        wide = np.flatnonzero(cut[3:] & (data[2:-1] >= 0x80)) + 3 if len(data) > 3 else np.zeros(0, np.int64)
+        cut[wide[_ends_in_wide_space(data, wide)]] = False
+        if len(data) > 2 and data[0] == 0xC2 and data[1] in (0x85, 0xA0):
+            cut[2] = False
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         start = np.flatnonzero(cut)
         end = np.append(start[1:], len(data))
