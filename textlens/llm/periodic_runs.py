@@ -123,7 +123,10 @@ def find_runs(first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     ``words`` are hashes, and row i has those from ``first[i]`` to ``first[i + 1]``.
     """
-    rows = np.unique(np.concatenate([np.zeros(0, np.int64), *(r for r, _, _ in _grid(first, words, np.arange(len(first) - 1)))])).astype(np.int64)
+    likely = np.zeros(len(first) - 1, bool)
+    for row, _, _ in _grid(first, words, np.arange(len(likely))):
+        likely[row] = True
+    rows = np.flatnonzero(likely)
     n = np.diff(first)[rows]
     begin = np.cumsum(n + 1) - n  # rows in one sequence, with a sign of its own around each
     joined = mix(np.arange(n.sum() + len(n) + 1, dtype=np.uint64) + _ENDS)
