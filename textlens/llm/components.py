@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.llm.tables import stored
+from textlens.llm.tables import look_up, stored
 
 
 def components(edges: DataFrame, job: str = "components") -> DataFrame:
@@ -21,7 +21,7 @@ def components(edges: DataFrame, job: str = "components") -> DataFrame:
     while True:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = look_up(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.union(least.where("a != m")).where("a != b").distinct()
         down = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(down, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(down).distinct()

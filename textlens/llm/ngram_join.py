@@ -20,11 +20,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.llm.components import components
-from textlens.llm.tables import stored
+from textlens.llm.tables import look_up, stored
 from textlens.llm.wordgrid import NON_SPACE, Texts, Words, mix, ngram_hashes, slices
 
 HASH_BITS = 52
@@ -33,9 +34,11 @@ SKETCH_CHUNK = 1 << 13
 LARGEST_LIGHT = 10
 BLOCK_WEIGHT = 1 << 21
 LEAST_WEIGHT = 1 << 11
-HELD_POSTINGS = 1 << 21
+HELD_POSTINGS = 1 << 20
+TASKS_ADDED = 256  # tasks whose shingle counts one group adds up
 DENSE_LIST = 24
 WANTED_BITS = 26
+SIZE_BITS = 30  # set sizes below a billion
 
 
 def required_overlap(a, b, percent: int):
@@ -95,34 +98,41 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _profile(docs: DataFrame, n: int) -> DataFrame:
-    """Per document its node and set size; and the task's shingle counts as rows of chunks."""
+    """Per document its node and set size; and the task's shingle counts, a row for each chunk of cells: those above zero and their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        names = ["key", "node", "size", "chunk", "counts"]
+        counts = np.zeros(1 << SKETCH_BITS, np.uint32)
+        names = ["key", "node", "size", "chunk", "share", "cells", "counts"]
         for part in _parts(batches):
             sets = ShingleSets(part.column("_text"), n)
-            counts += np.bincount((sets.hashes >> np.uint64(HASH_BITS - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
+            np.add.at(counts, (sets.hashes >> np.uint64(HASH_BITS - SKETCH_BITS)).astype(np.int64), 1)
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(sets.nodes()), pa.array(sets.sizes),
-                                              pa.nulls(part.num_rows, pa.int32()), pa.nulls(part.num_rows, pa.binary())], names)
-        chunks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, SKETCH_CHUNK)
-        empty = pa.nulls(len(chunks), pa.int64())
-        yield pa.RecordBatch.from_arrays([empty, empty, empty, pa.array(np.arange(len(chunks), dtype=np.int32)),
-                                          pa.array([c.tobytes() for c in chunks], pa.binary())], names)
+                                              *[pa.nulls(part.num_rows, t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary())]], names)
+        used = np.flatnonzero(counts)
+        chunks, first = np.unique(used // SKETCH_CHUNK, return_index=True)
+        cells, some = (np.split(x, first[1:]) if len(used) else [] for x in ((used % SKETCH_CHUNK).astype(np.uint16), np.minimum(counts[used], 255).astype(np.uint8)))
+        share = TaskContext.get().partitionId() // TASKS_ADDED
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(len(chunks), pa.int64())] * 3, pa.array(chunks, pa.int32()), pa.array(np.full(len(chunks), share), pa.int32()),
+                                          *[pa.array([x.tobytes() for x in part], pa.binary()) for part in (cells, some)]], names)
 
-    return stored(docs.mapInArrow(run, "key long, node long, size long, chunk int, counts binary"), "shingle-profile")
+    return stored(docs.mapInArrow(run, "key long, node long, size long, chunk int, share int, cells binary, counts binary"), "shingle-profile")
 
 
 def _rarity(profile: DataFrame) -> np.ndarray:
     """Frequency class of each sketch cell, 0 the rarest; eight megabytes whatever the input."""
     def add(group: pa.Table) -> pa.Table:
         total = np.zeros(SKETCH_CHUNK, np.int64)
-        for c in group["counts"].to_pylist():
-            total += np.frombuffer(c, np.uint8)
+        for cells, counts in zip(group["cells"].to_pylist(), group["counts"].to_pylist()):
+            total[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint8)
+        return pa.table({"chunk": group["chunk"].slice(0, 1), "total": pa.array([total.tobytes()], pa.binary())})
+
+    def rate(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(t, np.int64) for t in group["total"].to_pylist())
         level = np.minimum(np.log2(total + 1) * 10, 255).astype(np.uint8)
         return pa.table({"chunk": group["chunk"].slice(0, 1), "level": pa.array([level.tobytes()], pa.binary())})
 
+    sums = profile.where("chunk is not null").select("chunk", "share", "cells", "counts").groupBy("chunk", "share").applyInArrow(add, "chunk int, total binary")
     out = np.zeros((1 << SKETCH_BITS) // SKETCH_CHUNK * SKETCH_CHUNK, np.uint8).reshape(-1, SKETCH_CHUNK)
-    for r in profile.where("chunk is not null").select("chunk", "counts").groupBy("chunk").applyInArrow(add, "chunk int, level binary").collect():
+    for r in sums.groupBy("chunk").applyInArrow(rate, "chunk int, level binary").collect():
         out[r.chunk] = np.frombuffer(r.level, np.uint8)
     return out.ravel()
 
@@ -150,24 +160,28 @@ def _light_keys(sets: ShingleSets, nodes: np.ndarray, limit: int, percent: int)
 
 
 def _lists(docs: DataFrame, n: int, percent: int, limit: int, rarity) -> DataFrame:
-    """(list, node, low, high, sure, side): inverted lists of heavy sets and the sure lists of light keys.
+    """(list, node, span): inverted lists of heavy sets and the sure lists of light keys.
 
     Sets of a list can only be similar if their sizes are. Within its task a
     list already shrinks to one row for each run of close sizes, from ``low``
     to ``high``, and a list of its own for each link inside the run. A sure
     list of one side only links nothing: its sets share the subset, but are too
-    large for that to suffice.
+    large for that to suffice. ``span`` holds low, high, side and sure in one
+    number, which saves much of what is shuffled; see ``_unpacked``.
     """
-    names = ["list", "node", "low", "high", "sure", "side"]
-
     def rows(keys, nodes, low, high, sure: bool, sides) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
-                                           pa.array(np.full(len(keys), sure)), pa.array(sides.astype(np.int32))], names)
+        span = ((low.astype(np.int64) << SIZE_BITS | high.astype(np.int64)) << 2 | sides.astype(np.int64)) << 1 | int(sure)
+        keys = mix(keys) if sure else keys  # a sure list never has the number of another
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes), pa.array(span)], ["list", "node", "span"])
 
     def light_rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         keys, nodes, sides = (np.concatenate([h[k] for h in held]) for k in range(3))
-        same = np.ones(len(keys))
-        return rows(keys, nodes, same, same, True, sides)
+        order = np.lexsort((sides, nodes, keys))  # copies of a text have equal rows, of which one is enough
+        keys, nodes, sides = keys[order], nodes[order], sides[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]) | (sides[1:] != sides[:-1])
+        same = np.ones(int(new.sum()))
+        return rows(keys[new], nodes[new], same, same, True, sides[new])
 
     def heavy_rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         keys, nodes, sizes = (np.concatenate([h[k] for h in held]) for k in range(3))
@@ -207,7 +221,15 @@ def _lists(docs: DataFrame, n: int, percent: int, limit: int, rarity) -> DataFra
             if held:
                 yield make(held)
 
-    return docs.mapInArrow(run, "list long, node long, low int, high int, sure boolean, side int")
+    return docs.mapInArrow(run, "list long, node long, span long")
+
+
+def _unpacked(lists: DataFrame) -> DataFrame:
+    """(list, node, sure, low, high, side), rows of one list in one task."""
+    def bits(shift: int, width: int) -> Column:
+        return F.shiftright("span", shift).bitwiseAND((1 << width) - 1)
+    return lists.repartition("list").select("list", "node", (bits(0, 1) == 1).alias("sure"), bits(1, 2).alias("side"),
+                                            bits(3, SIZE_BITS).alias("high"), bits(3 + SIZE_BITS, SIZE_BITS).alias("low"))
 
 
 def overlaps(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
@@ -311,7 +333,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     known = profile.where("chunk is null").select("key", "node", "size")
     small = known.where((F.col("size") > 0) & (F.col("size") <= 2 * LARGEST_LIGHT)).groupBy("size").count().collect()
     limit = light_boundary({r["size"]: r["count"] for r in small}, percent)
-    lists = _lists(docs.where("_text is not null"), n, percent, limit, spark.sparkContext.broadcast(_rarity(profile)))
+    lists = _unpacked(_lists(docs.where("_text is not null"), n, percent, limit, spark.sparkContext.broadcast(_rarity(profile))))
     same = Window.partitionBy("list", "sure")
     by_size = same.orderBy("low", "node")
     reach = F.max("high").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
@@ -327,7 +349,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     sure = stars.where("sure").select(F.col("node").alias("a"), F.col("least").alias("b"))
     groups = components(_verified(docs, members, n, percent).union(sure), "similar-groups")
 
-    roots = heads.join(groups, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root"))
-    named = roots.join(roots.groupBy("root").agg(F.min("key").alias("component_id")), "root").select("node", "component_id")
-    return (known.join(named, (known["node"] == named["node"]) & (known["size"] > 0), "left")
+    roots = stored(heads.join(groups, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root")), "group-roots")
+    named = look_up(roots, roots.groupBy("root").agg(F.min("key").alias("component_id")), "root").select("node", "component_id")
+    return (look_up(known, named, "node")  # a set without shingles has no head, so it finds no name
             .select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")))

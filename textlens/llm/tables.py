@@ -35,6 +35,9 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, frequent: int = 1000) -
     what the table says of them. Every other key has less than one in
     ``frequent`` of all rows, so no task receives much more than its share.
     """
-    top = stored(rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(frequent).join(table, key, "left").drop("count"), "frequent-keys")
-    return (rows.join(F.broadcast(top), key)
-            .unionByName(rows.join(F.broadcast(top.select(key)), key, "left_anti").join(table, key, "left")))
+    top = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(frequent).select(key, F.lit(True).alias("_frequent"))
+    known = top.join(F.broadcast(table.join(F.broadcast(top.select(key)), key)), key, "left")
+    marked = rows.join(F.broadcast(known), key, "left")
+    added = [c for c in table.columns if c != key]
+    rare = marked.where("_frequent is null").select(*rows.columns).join(table, key, "left")
+    return marked.where("_frequent").select(*rows.columns, *added).union(rare.select(*rows.columns, *added))
