@@ -74,10 +74,31 @@ def test_lemma_rules(spark):
                    "stories": "story", "children": "child", "glasses": "glass", "running": "running", "zzzs": "zzzs"}
 
 
-def test_lemmas_keep_order_and_empty_rows(spark):
-    lex = spark.createDataFrame([("film",)], "lemma string")
-    exc = spark.createDataFrame([], "form string, lemma string")
-    docs = spark.createDataFrame([(1, ["films", "good", "films"]), (2, [])], "doc_id long, tokens array<string>")
-    m = lemmas.lemma_map(docs.select(F.explode("tokens").alias("token")), lex, exc)
-    got = {r["doc_id"]: r["tokens"] for r in lemmas.apply_lemmas(docs, "doc_id", "tokens", m).collect()}
-    assert got == {1: ["film", "good", "film"], 2: []}
+RULES = [("s", ""), ("ses", "s"), ("ves", "f"), ("xes", "x"), ("zes", "z"), ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y")]
+
+
+def plain_lemma(token, lexicon, exceptions):
+    """The rule, one token at a time."""
+    if token in exceptions:
+        forms = [token, *sorted(exceptions[token])]
+        return min((f for f in forms if f in lexicon), key=len, default=token)
+    kept, forms = [token], [token]
+    while forms:
+        forms = [f[:len(f) - len(old)] + new for f in forms for old, new in RULES if f.endswith(old)]
+        if found := [f for f in kept + forms if f in lexicon]:
+            return min(found, key=len)
+        kept = []
+    return token
+
+
+def test_lemmas_inside_token_lists(spark):
+    lexicon = "film wolf roof box quiz church wish woman man story glass glas as boss bos ass sss series serie ox axis axe es sse x".split()
+    exceptions = {"axes": ["axis", "axe"], "oxen": ["ox"], "films": ["filmy"], "mens": ["woman"]}
+    dicts = lemmas.Lemmatizer(spark.createDataFrame([(w,) for w in lexicon], "lemma string"),
+                              spark.createDataFrame([(f, x) for f, xs in exceptions.items() for x in xs], "form string, lemma string"))
+    ends = ["", "s", "es", "ss", "ses", "sses", "sess", "seses", "ssss", "esess", "esesses", "sesesesss"]
+    tokens = sorted({w[:len(w) - cut] + mid + e for w in lexicon for cut in (0, 1) for mid in ("", "ves", "ies", "men", "man") for e in ends} | set(exceptions))
+    docs = spark.createDataFrame([(1, tokens), (2, []), (3, ["s" * 10_000, "films", "film" + "s" * 5_000, None]), (4, None)], "id int, tokens array<string>")
+    got = {r.id: r.tokens for r in docs.select("id", F.transform("tokens", dicts.lemma).alias("tokens")).collect()}
+    assert dict(zip(tokens, got[1])) == {t: plain_lemma(t, set(lexicon), exceptions) for t in tokens}
+    assert got[2] == [] and got[3] == ["sss", "films", "film", None] and got[4] is None

@@ -1,8 +1,7 @@
 """Features: n-gram counts, the TF-IDF vocabulary and weights, pooled word vectors.
 
-Term counting keeps the document partitioning: after text preparation the
-rows are hash-partitioned by document, and counting by (document, term) and
-normalising per document reuse that partitioning without another shuffle.
+Token lists are hash-partitioned by document once; counting by (document, term)
+and normalising per document reuse that partitioning without another shuffle.
 The vocabulary is capped by ``max_features``, so it is always broadcast.
 """
 
@@ -33,10 +32,10 @@ def terms(tokens: str = "tokens", min_length: int = 2) -> "F.Column":
 
 def ngram_counts(docs: DataFrame, key: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (key, term) occurring in the row's tokens, with ``tf``."""
-    # The kept columns depend on the key alone, so grouping on them too changes
-    # nothing but is cheaper than carrying them through the aggregate; rows
-    # partitioned by the key already satisfy this grouping.
-    return (elements(docs, terms(), "term", key, *keep)
+    # Token lists are much smaller than their n-grams, so they are dealt out by key
+    # before they are expanded; counting then needs no shuffle of its own. The kept
+    # columns depend on the key alone, so grouping on them too changes nothing.
+    return (elements(docs.select(key, *keep, "tokens").repartition(F.col(key)), terms(), "term", key, *keep)
             .groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 

@@ -32,10 +32,9 @@ def split_blank(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return requests.where(ok), requests.where(~F.coalesce(ok, F.lit(False))).select(KEY)
 
 
-def prepare(requests: DataFrame, dicts: Dictionaries, keep: tuple[str, ...] = ("client_id", "submitted_at"),
-            lemmas: DataFrame | None = None) -> DataFrame:
+def prepare(requests: DataFrame, dicts: Dictionaries, keep: tuple[str, ...] = ("client_id", "submitted_at")) -> DataFrame:
     """request_id, ``keep`` columns, clean_text and tokens."""
-    return text_prep.preprocess(requests, dicts, key=KEY, keep=keep, lemmas=lemmas)
+    return text_prep.preprocess(requests, dicts, key=KEY, keep=keep)
 
 
 def term_weights(prepared: DataFrame, model: DataFrame) -> DataFrame:

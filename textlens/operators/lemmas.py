@@ -1,4 +1,4 @@
-"""Noun lemmas for corpus tokens, computed once per distinct token.
+"""Noun lemmas for tokens, from a lexicon and a table of irregular forms.
 
 The rule is dictionary-driven morphology: a token's candidates are the token
 itself plus every suffix rewrite that applies; the candidates found in the
@@ -8,17 +8,20 @@ that keeps any, the earliest on ties, else the token. An irregular form listed
 in the exceptions table has the token and its listed lemmas as its only
 candidates.
 
-The rewrite tree depends on the token alone, so every candidate is generated
-in one JVM expression (an ``aggregate`` over rounds) and the lexicon is
-consulted with a single join, never per row in Python.
+Dictionaries are small and corpora are not, so the rule is worked out for the
+words that the dictionaries can produce, once, and texts only look lemmas up
+inside their own token arrays: no token leaves its row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import zlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textlens.storage import checkpointed, collect_bounded
+from textlens.storage import collect_bounded
 
 # Noun suffix rewrites, in the order they are tried: (ending, replacement).
 NOUN_SUFFIX_RULES = [
@@ -26,11 +29,8 @@ NOUN_SUFFIX_RULES = [
     ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y"),
 ]
 
-# Largest number of distinct rewritten tokens broadcast to every task when lemmas
-# are applied; beyond it the lemma map is joined with a shuffle.
-BROADCAST_LEMMA_LIMIT = 2_000_000
-# Irregular forms are a dictionary; a list longer than this is not one.
-EXCEPTION_FORM_LIMIT = 1_000_000
+# Entries that a dictionary may have to travel with the plan; a full English one has about a tenth.
+DICTIONARY_LIMIT = 5_000_000
 
 
 def _rewrites_sql(form: str) -> str:
@@ -87,39 +87,66 @@ def lemmatize_tokens(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFram
             .select("token", F.coalesce("lemma", "token").alias("lemma")))
 
 
-def may_change(token: "F.Column", exception_forms: list[str]) -> "F.Column":
-    """Only a token some rule rewrites (ending in 's' or 'men') or an exception form can change."""
-    cond = token.endswith("s") | token.endswith("men")
-    return cond | token.isin(*exception_forms) if exception_forms else cond
-
-
-def lemma_map(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """The tokens whose lemma differs from them, materialised and small.
+class Lemmatizer:
+    """The lemma of any token as a column expression, from dictionaries small enough to travel with the plan.
 
-    Its size is bounded by the lexicon and exception tables, not by the
-    corpus: every entry maps to a lexicon lemma. Tokens that no rule can
-    rewrite are dropped before the distinct-token shuffle.
+    A token that some rewrite turns into a lexicon entry is a lemma with one of
+    a few endings, and after that only further ``s`` or ``es``. So all tokens
+    that reach the lexicon in one or two rounds can be listed from the lexicon
+    itself, whatever the corpus holds; their lemmas are looked up. Longer tails
+    are shortened step by step until a listed token is left. The list is cut
+    into many small maps by checksum, because a lookup goes through a whole map.
     """
-    forms = sorted({r["form"] for r in collect_bounded(exceptions.select("form").distinct(),
-                                                         EXCEPTION_FORM_LIMIT, "exception forms")})
-    candidates = tokens.where(may_change(F.col("token"), forms))
-    changed = lemmatize_tokens(candidates, lexicon, exceptions).where(F.col("token") != F.col("lemma"))
-    return checkpointed(changed)
 
-
-def apply_lemmas(docs: DataFrame, key: str, tokens_col: str, lemmas: DataFrame) -> DataFrame:
-    """Replace every token of ``tokens_col`` by its lemma, keeping order and repeats.
-
-    ``lemmas`` holds only the tokens that change. Rows are exploded with their
-    position, looked up, and regrouped by ``key``; other columns of ``docs``
-    depend on the key and ride along as grouping columns.
-    """
-    others = [c for c in docs.columns if c not in (key, tokens_col)]
-    n = lemmas.count()
-    lookup = F.broadcast(lemmas) if n <= BROADCAST_LEMMA_LIMIT else lemmas
-    exploded = docs.select(key, *others, F.posexplode_outer(tokens_col).alias("pos", "token"))
-    joined = exploded.join(lookup, "token", "left")
-    pair = F.when(F.col("pos").isNotNull(),
-                  F.struct("pos", F.coalesce("lemma", "token").alias("t")))
-    grouped = joined.groupBy(key, *others).agg(F.array_sort(F.collect_list(pair)).alias("_pairs"))
-    return grouped.select(key, *others, F.transform("_pairs", lambda p: p["t"]).alias(tokens_col))
+    def __init__(self, lexicon: DataFrame, exceptions: DataFrame):
+        forms = exceptions.select(F.col("form").alias("token")).where(F.col("token").isNotNull())
+        none = exceptions.limit(0)
+        lemma = F.col("lemma")
+        one = lexicon.where(lemma.isNotNull()).select(F.explode(F.array_compact(F.array(
+            F.concat(lemma, F.lit("s")),
+            *[F.when(lemma.endswith(new), F.concat(F.expr(f"substr(lemma, 1, length(lemma) - {len(new)})"), F.lit(old)))
+              for old, new in NOUN_SUFFIX_RULES if new]))).alias("token"))
+        tails = F.when(F.col("token").endswith("s"), F.array(F.lit(""), F.lit("s"), F.lit("es"))).otherwise(
+            F.array(F.lit(""), F.lit("s"), F.lit("ss"), F.lit("ses")))  # men has yet to get its first s
+        two = one.select(F.explode(F.transform(tails, lambda t: F.concat("token", t))).alias("token"))
+        longest = lexicon.agg(F.max(F.length("lemma") - F.length(F.rtrim("lemma", F.lit("s"))))).first()[0]
+        self.longest_tail = longest or 0  # letters s at the end of a lexicon entry
+        irregular = lemmatize_tokens(forms, lexicon, exceptions)
+        regular = lemmatize_tokens(two, lexicon, none).where("token != lemma")
+        self.irregular = _small_maps(irregular, "exception forms")
+        self.regular = _small_maps(regular, "lemma endings")
+
+    def lemma(self, token: Column) -> Column:
+        """The lemma of ``token``; null for null."""
+        known = F.when(token.endswith("s") | token.endswith("men"), F.coalesce(
+            _look_up(self.regular, token), F.when(token.rlike("s(e?s){2}$"), self._shortened(token))))
+        return F.coalesce(_look_up(self.irregular, token), known, token)
+
+    def _shortened(self, token: Column) -> Column:
+        """The lemma of a token with a long tail of ``s`` and ``es``, or null."""
+        plain = F.rtrim(token, F.lit("s"))  # no lexicon entry ends in a longer row of s than this keeps
+        start = F.concat(plain, F.repeat(F.lit("s"), F.least(F.length(token) - F.length(plain), F.lit(3 + self.longest_tail))))
+
+        def step(state: Column, _: Column) -> Column:
+            at = state["at"]
+            shorter = F.left(at, F.length(at) - F.when(at.endswith("ses"), 2).otherwise(1))
+            done = state["lemma"].isNotNull() | ~at.endswith("s")
+            return F.when(done, state).otherwise(F.struct(shorter.alias("at"), _look_up(self.regular, shorter).alias("lemma")))
+
+        steps = F.length(start) - F.length(F.rtrim(start, F.lit("es")))
+        return F.aggregate(F.sequence(F.lit(1), steps), F.struct(start.alias("at"), F.lit(None).cast("string").alias("lemma")), step, lambda s: s["lemma"])
+
+
+def _small_maps(lemmas: DataFrame, what: str) -> list[dict[str, str]]:
+    """The (token, lemma) rows dealt to maps of a few entries each by the token's checksum."""
+    rows = collect_bounded(lemmas.select("token", "lemma"), DICTIONARY_LIMIT, what)
+    maps: list[dict[str, str]] = [{} for _ in range(len(rows) // 4 + 1)]
+    for r in rows:
+        maps[zlib.crc32(r["token"].encode()) % len(maps)][r["token"]] = r["lemma"]
+    return maps
+
+
+def _look_up(maps: list[dict[str, str]], token: Column) -> Column:
+    """The token's entry or null; the maps are read from JSON once, when the plan is optimised."""
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
+    return F.get(table, (F.crc32(token) % len(maps)).cast("int"))[token]

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textlens.functions.text import clean_text, elements, tokenize
-from textlens.operators.lemmas import apply_lemmas, lemma_map
+from textlens.functions.text import clean_text, tokenize
 from textlens.sources.tables import Dictionaries
 from textlens.storage import collect_bounded
 
@@ -47,15 +46,8 @@ def tokenize_reviews(df: DataFrame, stop: list[str], key: str = "doc_id",
 
 
 def preprocess(df: DataFrame, dicts: Dictionaries, key: str = "doc_id", text_col: str = "text",
-               keep: tuple[str, ...] = (), lemmas: DataFrame | None = None) -> DataFrame:
-    """key, ``keep`` columns, ``clean_text`` and lemmatised ``tokens``.
-
-    ``lemmas`` is the (token, lemma) map of changed tokens; by default it is
-    computed from the distinct tokens of ``df`` itself.
-    """
-    stop = stop_list(dicts.stop)
-    toks = tokenize_reviews(df, stop, key, text_col, keep)
-    if lemmas is None:
-        lemmas = lemma_map(elements(toks, "tokens", "token"), dicts.lexicon, dicts.exceptions)
-    out = apply_lemmas(toks, key, "tokens", lemmas)
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """key, ``keep`` columns, ``clean_text`` and lemmatised ``tokens``: one projection of ``df``."""
+    plain = tokenize_reviews(df, stop_list(dicts.stop), key, text_col, keep)
+    out = plain.withColumn("tokens", F.transform("tokens", dicts.lemmatizer.lemma))
     return out.select(key, *keep, F.array_join("tokens", " ").alias("clean_text"), "tokens")

@@ -6,9 +6,13 @@ The folder is always an argument; nothing here knows where data lives.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textlens.operators.lemmas import Lemmatizer
+
 REVIEW_SPLITS = "review_splits"
 REVIEW_INBOX = "review_inbox"
 INBOX_LABELS = "inbox_labels"
@@ -62,6 +66,10 @@ class Dictionaries:
         self.lexicon = lexicon
         self.exceptions = exceptions
 
+    @cached_property
+    def lemmatizer(self) -> Lemmatizer:
+        return Lemmatizer(self.lexicon, self.exceptions)
+
     @classmethod
     def load(cls, spark: SparkSession, tables_dir: str) -> "Dictionaries":
         return cls(stop_words(spark, tables_dir), lexicon(spark, tables_dir),
