@@ -179,8 +179,8 @@ def _label(part: pa.RecordBatch, model: LanguageModel, penalty: float) -> list[p
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text",
-                    switch_penalty: float = 25.0) -> DataFrame:
-    """Per row: ``key``, ``lang_pred``, ``score`` and ``spans`` (start, end, lang in characters).
+                    switch_penalty: float = 25.0, keep_text: bool = False) -> DataFrame:
+    """Per row: ``key``, ``lang_pred``, ``score`` and ``spans`` (start, end, lang in characters), and ``text`` if it is to be kept.
 
     The prediction is the language that holds most letters. The score is its
     share of them, lowered where the languages are hard to tell apart. A null
@@ -190,16 +190,16 @@ def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
     """
     if not model.languages:
         none = F.array().cast("array<struct<start:int,end:int,lang:string>>")
-        return docs.select(key, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), none.alias("spans"))
+        return docs.select(key, *[text] * keep_text, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), none.alias("spans"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
-                yield pa.RecordBatch.from_arrays([part.column(0), *_label(part, shared.value, switch_penalty)],
-                                                 ["key", "lang_pred", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([part.column("key"), *[part.column("_text")] * keep_text, *_label(part, shared.value, switch_penalty)],
+                                                 ["key", *["_text"] * keep_text, "lang_pred", "score", "spans"])
 
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("_text"))
-            .mapInArrow(run, f"key {kind}, lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>")
-            .withColumnRenamed("key", key))
+            .mapInArrow(run, f"key {kind}, {'_text string, ' * keep_text}lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>")
+            .withColumnsRenamed({"key": key, "_text": text}))
