@@ -27,13 +27,14 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter, whose language cannot be told; fill in missing languages."""
-    if docs.where("text is not null and lang is not null").isEmpty():
-        known = docs.where(F.col("text").rlike(r"\p{L}"))
-    else:
-        whole = docs.select(F.struct(*COLUMNS).alias("row"), "text")  # a row takes its columns along, so nothing is joined back
-        labelled = language_spans.label_languages(whole, language_spans.learn_languages(docs), key="row")
-        known = (labelled.where(F.col("lang_pred") != language_spans.UNDETERMINED).select("row.*", "lang_pred")
+    model = language_spans.learn_languages(docs)
+    if model.languages:
+        rest = F.struct(*[c for c in COLUMNS if c != "text"])  # a row takes its columns along, so nothing is joined back
+        labelled = language_spans.label_languages(docs.select(rest.alias("row"), "text"), model, key="row", keep_text=True)
+        known = (labelled.where(F.col("lang_pred") != language_spans.UNDETERMINED).select("row.*", "text", "lang_pred")
                  .withColumn("lang", F.coalesce("lang", "lang_pred")))
+    else:
+        known = docs.where(F.col("text").rlike(r"\p{L}"))
     return known.select(F.monotonically_increasing_id().alias("row_id"), *COLUMNS)
 
 
