@@ -10,6 +10,7 @@ from textlens.plans import inbox_jobs, inbox_sql, stream_jobs
 from textlens.sources.tables import Dictionaries
 from textlens.streaming import inbox as streams
 from textlens.streaming import reviews as review_streams
+from textlens.streaming.epochs import epoch_ids
 
 CHECKED = [
     ("ingest_inbox_stream", stream_jobs.ingest_inbox_stream, inbox_sql.INGEST_INBOX_STREAM_SQL),
@@ -63,6 +64,29 @@ def test_scoring_stream_survives_restarts(spark, odd, tmp_path):
     assert_same_rows(again, [tuple(r) for r in batch.collect()])
 
 
+def test_compaction_keeps_every_row(spark, odd, tmp_path):
+    import shutil
+    _write_parts(spark.read.parquet(f"{odd}/review_inbox.parquet"), str(tmp_path / "staged"), 4)
+    (tmp_path / "source").mkdir()
+    model, dicts, out = inbox_jobs.load_scoring_model(spark, odd), Dictionaries.load(spark, odd), str(tmp_path / "out")
+
+    def arrive(*parts):
+        for p in parts:
+            shutil.copytree(tmp_path / f"staged/part{p:02d}", tmp_path / f"source/part{p:02d}")
+        job = streams.InboxStream(spark, f"{tmp_path}/source/*", out, max_files_per_trigger=1)
+        return job, sorted(map(tuple, streams.score(job, model, dicts).collect()))
+
+    job, scored = arrive(0, 1)
+    assert len(epoch_ids(spark, job.table("scored"))) == 2
+    assert sorted(map(tuple, streams.compact_scored(job).collect())) == scored
+    assert epoch_ids(spark, job.table("scored")) == []
+    job, scored = arrive(2, 3)  # the stream goes on after the compaction
+    streams.write_epoch(spark.createDataFrame(scored[:5], streams.SCORED_SCHEMA), job.table("scored"), 1)  # an epoch written again after a restart
+    for _ in range(2):
+        assert sorted(map(tuple, streams.compact_scored(job).collect())) == scored
+    assert_same_rows(streams.scored_table(job), [tuple(r) for r in inbox_jobs.ScoredInbox(spark, odd).scored().collect()])
+
+
 def test_review_stream_resumes_without_duplicates(spark, odd, tmp_path):
     reviews = spark.read.parquet(f"{odd}/review_splits.parquet")
     source = tmp_path / "reviews"

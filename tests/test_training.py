@@ -12,7 +12,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from textlens.plans import corpus_jobs, model_jobs
+from textlens.operators import evaluation
+from textlens.plans import corpus_jobs, model_jobs, run_jobs
+from textlens.sources import bundles
 from textlens.sources.tables import table_path
 
 LETTERS = "abcdefghijklmnopqr"
@@ -177,8 +179,13 @@ def test_training_run(spark, planted):
     assert [board[m]["model_order"] for m in sorted(board, key=lambda m: board[m]["model_order"])] == list(range(1, 8))
     for r in board.values():
         assert r["recall"] == r["accuracy"] and r["accuracy"] > 0.5
-    folds = spark.read.parquet(f"{model_jobs.TrainingData(spark, planted).models_dir}/tfidf_svm_calibrated")
-    assert sorted(r["fold"] for r in folds.select("fold").distinct().collect()) == [0, 1, 2]
+    predicted = run_jobs.saved_run_predictions(spark, planted)  # the saved models give the scores of the run
+    again = evaluation.scores(evaluation.confusion_counts(predicted, by=("model",)), by=("model",))
+    columns = ["model", "accuracy", "precision", "recall", "f1_score"]
+    assert sorted(map(tuple, again.select(*columns).collect())) == sorted(tuple(r[c] for c in columns) for r in board.values())
+    first = sorted(map(tuple, predicted.collect()))
+    assert len(first) == 7 * 80 and all(0 <= r[4] <= 1 for r in first)
+    assert first == sorted(map(tuple, run_jobs.saved_run_predictions(spark, planted).collect()))
     nb = model_jobs.naive_bayes_holdout_evaluation(spark, planted).collect()[0]
     assert board["TF-IDF + Naive Bayes"]["f1_score"] == nb["f1_score"]
     assert board["TF-IDF + Naive Bayes"]["accuracy"] == nb["accuracy"]
@@ -191,3 +198,34 @@ def test_saved_weights_score_identically(spark, planted):
     stored = model_jobs.model_io.validated_weights(spark.read.parquet(path))
     again = run.score_linear(stored).select("doc_id", "margin").collect()
     assert sorted(map(tuple, fitted)) == sorted(map(tuple, again))
+
+
+def test_trained_model_scores_the_inbox(spark, planted, odd):
+    spark.read.parquet(table_path(odd, "review_inbox")).write.mode("overwrite").parquet(table_path(planted, "review_inbox"))
+    known = spark.read.parquet(table_path(planted, "review_splits")).select(
+        (-F.col("doc_id")).alias("request_id"), F.lit(1).cast("long").alias("client_id"),
+        *[F.lit("2026-03-01").cast("timestamp").alias(c) for c in ("submitted_at", "received_at")], "text")
+    known.union(known).write.mode("append").parquet(table_path(planted, "review_inbox"))
+    got = {-r.request_id: r for r in run_jobs.train_and_score_inbox(spark, planted).collect() if r.request_id < 0}
+    fitted = {r.doc_id: r for r in model_jobs.logistic_regression_scores(spark, planted).collect()}
+    assert len(got) == 400 and fitted
+    assert all(abs(got[k].margin - r.margin) < 1e-3 and got[k].prediction == r.prediction for k, r in fitted.items())
+
+
+def test_a_save_is_seen_whole_or_not_at_all(spark, tmp_path):
+    root = str(tmp_path / "model")
+    rows = (lambda n: bundles.table_writer(spark.range(n)))
+    with pytest.raises(ValueError):
+        bundles.load_bundle(spark, root, [])
+    bundles.save_bundle(spark, root, {"a": rows(1), "b": rows(2)}, note="first")
+
+    def stops(path):
+        raise RuntimeError("stopped")
+    with pytest.raises(RuntimeError):
+        bundles.save_bundle(spark, root, {"a": rows(5), "b": stops})
+    found = bundles.load_bundle(spark, root, ["a", "b"])
+    assert (found.table("a").count(), found.table("b").count(), found.note) == (1, 2, "first")
+    with pytest.raises(ValueError):
+        bundles.load_bundle(spark, root, ["c"])
+    bundles.save_bundle(spark, root, {"a": rows(7)})
+    assert bundles.load_bundle(spark, root, ["a"]).table("a").count() == 7

@@ -56,16 +56,44 @@ def test_quotas(class_counts: dict[int, int], test_size: float = 0.2) -> dict[in
     return quota
 
 
+def _quotas(df: DataFrame, test_size: float, label: str) -> dict[int, int]:
+    counts = {r[label]: r["n"] for r in collect_bounded(
+        df.groupBy(label).agg(F.count(F.lit(1)).alias("n")), _MAX_LABELS, "class counts")}
+    return test_quotas(counts, test_size)
+
+
+def with_subset(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "doc_id", label: str = "label") -> DataFrame:
+    """Adds the ``subset`` of ``stratified_split`` without moving a row.
+
+    Counts per label and hash bucket tell in which bucket a label's last test row
+    lies and in which place. Only the hashes of those few buckets are sorted;
+    every row is then compared with the last test row of its label.
+    """
+    quota = {c: k for c, k in _quotas(df, test_size, label).items() if k}
+    h = seeded_md5(F.col(key), seed)
+    rows = df.select(F.col(label).alias("c"), F.col(key).alias("k"), h.alias("h"), F.substring(h, 1, BUCKET_DIGITS).alias("b"))
+    sizes = rows.groupBy("c", "b").agg(F.count(F.lit(1)).alias("n"))
+    end = F.sum("n").over(Window.partitionBy("c").orderBy("b"))
+    wanted = F.lit(0)
+    for c, k in quota.items():
+        wanted = F.when(F.col("c") == c, k).otherwise(wanted)
+    last = sizes.withColumn("end", end).where((wanted > F.col("end") - F.col("n")) & (wanted <= F.col("end")))
+    places = last.select("c", "b", (wanted - F.col("end") + F.col("n")).alias("place"))
+    ranked = rows.join(F.broadcast(places), ["c", "b"]).withColumn("rank", F.row_number().over(Window.partitionBy("c").orderBy("h", "k")))
+    test = F.lit(False)
+    for r in ranked.where("rank = place").collect():  # one row for each label
+        test = F.when(F.col(label) == r.c, (h < r.h) | ((h == r.h) & (F.col(key) <= r.k))).otherwise(test)
+    return df.withColumn("subset", F.when(test, "test").otherwise("train"))
+
+
 def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "doc_id",
                      label: str = "label") -> DataFrame:
     """Adds ``subset`` ('train' or 'test') and ``rank`` to the rows of ``df``.
 
-    The first quota rows of each label are test rows. Class counts are the only
-    values that reach the driver.
+    The first quota rows of each label are test rows. Ranking shuffles the rows;
+    where ``subset`` is enough, use ``with_subset``.
     """
-    counts = {r[label]: r["n"] for r in collect_bounded(
-        df.groupBy(label).agg(F.count(F.lit(1)).alias("n")), _MAX_LABELS, "class counts")}
-    quota = test_quotas(counts, test_size)
+    quota = _quotas(df, test_size, label)
     q = F.lit(0)
     for c, k in quota.items():
         q = F.when(F.col(label) == c, F.lit(k)).otherwise(q)

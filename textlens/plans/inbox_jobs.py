@@ -24,15 +24,16 @@ def load_scoring_model(spark: SparkSession, tables_dir: str, name: str = DEFAULT
 class ScoredInbox:
     """The distinct requests of an inbox table, prepared and scored with one saved model."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL):
+    def __init__(self, spark: SparkSession, tables_dir: str, model_name: str = DEFAULT_MODEL, model: DataFrame | None = None,
+                 dicts: Dictionaries | None = None, job: str = "inbox_scores"):
         self.spark = spark
-        self.model = load_scoring_model(spark, tables_dir, model_name)
+        self.model = model if model is not None else load_scoring_model(spark, tables_dir, model_name)
         self.model_name = model_name
         requests = ops.distinct_requests(inbox(spark, tables_dir))
         self.valid, self.blank = ops.split_blank(requests)
-        prepared = ops.prepare(self.valid, Dictionaries.load(spark, tables_dir))
+        prepared = ops.prepare(self.valid, dicts or Dictionaries.load(spark, tables_dir))
         self.prepared = checkpointed(prepared)
-        self.folder = dataset_folder(spark, "inbox_scores", table_path(tables_dir, "review_inbox"))
+        self.folder = dataset_folder(spark, job, table_path(tables_dir, "review_inbox"))
 
     def scored(self, with_probability: bool = True) -> DataFrame:
         return ops.score(self.prepared, self.model, with_probability).select(*ops.SCORED_COLUMNS)

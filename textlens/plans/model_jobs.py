@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from textlens.operators import corpus, evaluation, features, linear, models, naive_bayes, scoring, split, text_prep
 from textlens.operators import sketches, word2vec
 from textlens.plans import corpus_jobs, text_jobs
-from textlens.sources import reports
+from textlens.sources import bundles, reports
 from textlens.sources import models as model_io
 from textlens.sources.tables import WORD_VECTORS, Dictionaries, read_table, reviews, table_path
 from textlens.storage import checkpointed, dataset_folder
@@ -44,9 +44,8 @@ class TrainingData:
     def docs(self) -> DataFrame:
         """doc_id, label, subset, tokens of every labelled review."""
         labelled = corpus.labelled(reviews(self.spark, self.tables_dir)).select("doc_id", "label", "text")
-        prepared = text_prep.preprocess(labelled, self.dicts, keep=("label",))
-        joined = prepared.join(self.split.select("doc_id", "subset"), "doc_id")
-        return checkpointed(joined.select("doc_id", "label", "subset", "tokens"))
+        prepared = text_prep.preprocess(split.with_subset(labelled), self.dicts, keep=("label", "subset"))
+        return checkpointed(prepared.select("doc_id", "label", "subset", "tokens"))
 
     def rows(self, subset: str) -> DataFrame:
         return self.docs.where(F.col("subset") == subset)
@@ -331,24 +330,30 @@ def train_all_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board.select("model", "model_order", "accuracy", "precision", "recall", "f1_score")
 
 
+def runs_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where training runs over these tables keep their models."""
+    return dataset_folder(spark, "models", table_path(tables_dir, "review_splits")) + "/runs"
+
+
 def _save_run(run: "ModelRun", rf_model, predictions: DataFrame) -> None:
-    d = run.models_dir
-    model_io.save_table(run.vocab, d, "vocabulary")
-    model_io.save_table(run.dicts.lexicon, d, "lemma_lexicon")
-    model_io.save_table(run.dicts.exceptions, d, "lemma_exceptions")
-    model_io.save_table(run.dicts.stop, d, "stop_words")
-    model_io.save_table(run.word_vectors, d, "word_vectors")
-    model_io.save_weights(run.naive_bayes_linear, d, "tfidf_naive_bayes")
-    model_io.save_weights(run.logistic, d, "tfidf_logistic_regression")
-    model_io.save_weights(run.svm, d, "tfidf_svm")
-    rf_model.write().overwrite().save(f"{d}/tfidf_random_forest")
-    run.word2vec.write().overwrite().save(f"{d}/w2v_model")
+    """Save all that the run's models need, as one bundle, then its reports."""
+    def weights(model: DataFrame, name: str) -> DataFrame:
+        return model.select(F.lit(name).alias("model"), *model_io.WEIGHT_COLUMNS)
+
     coef, b = run.w2v_linear
-    model_io.save_table(run.spark.createDataFrame([(i, float(c), float(b)) for i, c in enumerate(coef)],
-                                                  "dim int, coef double, intercept double"), d, "w2v_logistic_regression")
-    run.w2v_forest_model.write().overwrite().save(f"{d}/w2v_random_forest")
-    model_io.save_table(models.fold_table(run.spark, run.svm_folds), d, "tfidf_svm_calibrated")
-    model_io.save_table(models.fold_table(run.spark, run.w2v_svm_folds), d, "w2v_svm")
+    dense = run.spark.createDataFrame([(i, float(c), float(b)) for i, c in enumerate(coef)], "dim int, coef double, intercept double")
+    tables = {
+        "vocabulary": run.vocab, "lemma_lexicon": run.dicts.lexicon, "lemma_exceptions": run.dicts.exceptions,
+        "stop_words": run.dicts.stop, "word_vectors": run.word_vectors,
+        "tfidf_naive_bayes": weights(run.naive_bayes_linear, "tfidf_naive_bayes"),
+        "tfidf_logistic_regression": weights(run.logistic, "tfidf_logistic_regression"),
+        "tfidf_svm": models.fold_table(run.spark, run.svm_folds),
+        "w2v_logistic_regression": dense, "w2v_svm": models.fold_table(run.spark, run.w2v_svm_folds),
+    }
+    forests = {"tfidf_random_forest": rf_model, "w2v_random_forest": run.w2v_forest_model}
+    bundles.save_bundle(run.spark, runs_folder(run.spark, run.tables_dir),
+                        {name: bundles.table_writer(t) for name, t in tables.items()} | {name: f.save for name, f in forests.items()})
+    d = run.models_dir
     with_run = predictions.withColumn("run_id", F.lit(0).cast("bigint"))
     counts = evaluation.confusion_counts(with_run).persist()
     board = evaluation.leaderboard(counts)

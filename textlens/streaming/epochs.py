@@ -39,6 +39,20 @@ def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/epoch={epoch_id}")
 
 
+def epoch_ids(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the epochs that lie in ``table``."""
+    if not exists(spark, table):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return sorted(int(name[6:]) for name in (f.getPath().getName() for f in found) if name.startswith("epoch="))
+
+
+def drop_epoch(spark: SparkSession, table: str, epoch_id: int) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/epoch={epoch_id}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_epochs(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The union of every epoch written to ``table`` (empty with ``schema`` when none)."""
     if not exists(spark, table):

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from textlens.operators import inbox as ops
 from textlens.operators import stats
+from textlens.sources.bundles import find_bundle, save_bundle, table_writer
 from textlens.sources.tables import Dictionaries
-from textlens.streaming.epochs import read_epochs, run_to_end, stream_source, write_epoch
+from textlens.streaming.epochs import drop_epoch, epoch_ids, read_epochs, run_to_end, stream_source, write_epoch
 
 SCORED_SCHEMA = ("request_id bigint, client_id bigint, submitted_at timestamp, clean_text string, "
                  "margin double, prediction int, sentiment string, probability double, confidence double")
@@ -29,6 +30,7 @@ class InboxStream:
         self.out = out_dir.rstrip("/")
         self.schema = spark.read.parquet(source).schema
         self.max_files = max_files_per_trigger
+        self.scored_here: set[int] = set()  # epochs of the scored table that this object wrote
 
     def requests(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema)
@@ -70,9 +72,49 @@ def score(job: InboxStream, model: DataFrame, dicts: Dictionaries) -> DataFrame:
     """The scored table keyed by request_id, equal to batch scoring once the input is read."""
     def emit(prepared: DataFrame, epoch: int) -> None:
         write_epoch(ops.score(prepared, model).select(*ops.SCORED_COLUMNS), job.table("scored"), epoch)
+        job.scored_here.add(epoch)
 
     _scored_batches(job, model, dicts, "scored", emit)
-    return read_epochs(job.spark, job.table("scored"), _schema(job.spark, SCORED_SCHEMA))
+    return scored_table(job)
+
+
+def _scored_parts(job: InboxStream) -> tuple[DataFrame | None, list[int]]:
+    """The compacted rows, if there are any, and the epochs written since."""
+    found = find_bundle(job.spark, job.table("scored_compacted"))
+    epochs = [e for e in epoch_ids(job.spark, job.table("scored")) if found is None or e > int(found.note)]
+    return found.table("rows") if found else None, epochs
+
+
+def _epoch_rows(job: InboxStream, epochs: list[int]) -> DataFrame:
+    if not epochs:
+        return job.spark.createDataFrame([], SCORED_SCHEMA)
+    return job.spark.read.schema(SCORED_SCHEMA).parquet(*(f"{job.table('scored')}/epoch={e}" for e in epochs))
+
+
+def scored_table(job: InboxStream) -> DataFrame:
+    """All scored requests: those compacted and those of later epochs."""
+    compacted, epochs = _scored_parts(job)
+    later = _epoch_rows(job, epochs)
+    return later if compacted is None else compacted.unionByName(later.join(compacted.select(ops.KEY), ops.KEY, "left_anti"))
+
+
+def compact_scored(job: InboxStream, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Merge the epochs scored since the last compaction into one table with a row for each request.
+
+    Readers see the new table only once it is complete, and until then the old
+    one with its epochs; rows compacted before stay as they are. Epochs that
+    ``job`` wrote itself are then deleted. Those of earlier runs are no longer
+    read, and can be deleted by whoever keeps the folder.
+    """
+    _, epochs = _scored_parts(job)
+    if epochs:
+        rows = scored_table(job).dropDuplicates([ops.KEY]).persist()
+        files = rows.count() // rows_per_file + 1
+        save_bundle(job.spark, job.table("scored_compacted"), {"rows": table_writer(rows.repartition(files))}, note=str(epochs[-1]))
+        rows.unpersist()
+        for epoch in sorted(job.scored_here.intersection(epochs)):
+            drop_epoch(job.spark, job.table("scored"), epoch)
+    return scored_table(job)
 
 
 def explain(job: InboxStream, model: DataFrame, dicts: Dictionaries) -> DataFrame:
