@@ -87,7 +87,16 @@ def test_broken_report_bodies_give_no_row(spark):
     from textlens.sources import reports
     from textlens.storage import dataset_folder
 
-    rows = [(1, kind, "2026-01-01 00:00:00", '{"best_model": "x", "total') for kind in ("best_model_info", "dataset_stats")]
-    stored = spark.createDataFrame(rows, "run_id long, kind string, written_at string, body string")
-    assert reports.best_models(stored).count() == reports.dataset_stats(stored).count() == 0
+    good = '{"best_model": "x", "accuracy": 0.5, "top_all_words": {"a": 1}}'
+    bodies = ['{"best_model": "x", "total', good.replace('"', "'"), good + " more", good + "]", good + "}", good + ", " + good, good.replace("0.5", "NaN"), "", "1", "[]"]
+    schema = "run_id long, kind string, written_at string, body string"
+
+    def stored(bodies):
+        return spark.createDataFrame([(i, kind, "2026-01-01 00:00:00", b) for i, b in enumerate(bodies)
+                                      for kind in ("best_model_info", "dataset_stats", "evaluation_results")], schema)
+    for read in (reports.best_models, reports.dataset_stats, reports.top_word_lists):
+        assert read(stored(bodies)).count() == 0
+        assert read(stored([good, f" {good}\n"])).count() == 2
+    scores, bad = reports.evaluation_scores(stored(bodies))
+    assert scores.count() == 0 and bad.count() == len(bodies)
     assert dataset_folder(spark, "job", "file:///data/x") == dataset_folder(spark, "job", "/data/x/")

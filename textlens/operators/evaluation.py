@@ -7,8 +7,13 @@ asked for.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from textlens.functions.metrics import ratio, round_half_up
 from textlens.storage import checkpointed
@@ -186,3 +191,30 @@ def probability_quality(predictions: DataFrame, by: tuple[str, ...] = ("run_id",
             .agg((ones + zeros).alias("scored"),
                  F.try_divide(F.sum(F.col("ones") * below), ones.cast("double") * zeros).alias("roc_auc"),
                  F.try_divide(F.sum(F.col("ones") * (1 - p) * (1 - p) + F.col("zeros") * p * p), ones + zeros).alias("brier_score")))
+
+
+@F.pandas_udf(DoubleType())
+def sign_test(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Chance of a split at least as uneven as ``a`` to ``b`` if both sides were equally likely to win each time."""
+    def chance(a: int, b: int) -> float:
+        n, k = a + b, min(a, b)
+        if not n:
+            return 1.0
+        largest = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2)
+        i = np.arange(k, max(0, k - 40 * math.isqrt(n) - 100), -1, dtype=float)  # smaller terms add nothing to a double
+        return min(1.0, 2 * math.exp(largest) * (1 + float(np.exp(np.cumsum(np.log(i / (n - i + 1)))).sum())))
+    return pd.Series([chance(int(x), int(y)) for x, y in zip(a, b)])
+
+
+def compare_pairs(predictions: DataFrame) -> DataFrame:
+    """run_id, model_a, model_b, reviews, only_a_right, only_b_right, p_value for each two models of a run.
+
+    A review has one row for each model, so joining a run with itself on the
+    review gives few pairs for each, whatever the number of reviews.
+    """
+    right = predictions.select("run_id", "doc_id", "model", (F.col("prediction") == F.col("label")).alias("right"))
+    a = right.select("run_id", "doc_id", F.col("model").alias("model_a"), F.col("right").alias("a"))
+    b = right.select("run_id", "doc_id", F.col("model").alias("model_b"), F.col("right").alias("b"))
+    pairs = a.join(b, ["run_id", "doc_id"]).where("model_a < model_b").groupBy("run_id", "model_a", "model_b").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.expr("a and not b")).alias("only_a_right"), F.count_if(F.expr("b and not a")).alias("only_b_right"))
+    return pairs.withColumn("p_value", sign_test("only_a_right", "only_b_right"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.metrics import seeded_md5
@@ -62,8 +62,8 @@ def _quotas(df: DataFrame, test_size: float, label: str) -> dict[int, int]:
     return test_quotas(counts, test_size)
 
 
-def with_subset(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "doc_id", label: str = "label") -> DataFrame:
-    """Adds the ``subset`` of ``stratified_split`` without moving a row.
+def is_test(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "doc_id", label: str = "label") -> Column:
+    """Whether a row is a test row of ``stratified_split``, from its key and label alone.
 
     Counts per label and hash bucket tell in which bucket a label's last test row
     lies and in which place. Only the hashes of those few buckets are sorted;
@@ -83,7 +83,12 @@ def with_subset(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str
     test = F.lit(False)
     for r in ranked.where("rank = place").collect():  # one row for each label
         test = F.when(F.col(label) == r.c, (h < r.h) | ((h == r.h) & (F.col(key) <= r.k))).otherwise(test)
-    return df.withColumn("subset", F.when(test, "test").otherwise("train"))
+    return test
+
+
+def with_subset(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "doc_id", label: str = "label") -> DataFrame:
+    """Adds the ``subset`` of ``stratified_split`` without moving a row."""
+    return df.withColumn("subset", F.when(is_test(df, test_size, seed, key, label), "test").otherwise("train"))
 
 
 def stratified_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, key: str = "doc_id",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.text import clean_text, tokenize
+from textlens.operators.stats import token_counts
 from textlens.sources.tables import Dictionaries
 from textlens.storage import collect_bounded
 
@@ -45,6 +46,12 @@ def tokenize_reviews(df: DataFrame, stop: list[str], key: str = "doc_id",
     return spread(df, key).select(key, *keep, tokenize(clean_text(text_col), stop).alias("tokens"))
 
 
+def lemma_counts(df: DataFrame, dicts: Dictionaries, by: tuple[str, ...] = ()) -> DataFrame:
+    """*by, word, freq: occurrences of each lemma. Words are counted as written first, so each is looked up once."""
+    written = token_counts(tokenize_reviews(df, stop_list(dicts.stop), keep=by), by)
+    return written.groupBy(*by, dicts.lemmatizer.lemma(F.col("word")).alias("word")).agg(F.sum("freq").alias("freq"))
+
+
 def preprocess(df: DataFrame, dicts: Dictionaries, key: str = "doc_id", text_col: str = "text",
                keep: tuple[str, ...] = ()) -> DataFrame:
     """key, ``keep`` columns, ``clean_text`` and lemmatised ``tokens``: one projection of ``df``."""

@@ -112,3 +112,8 @@ def movie_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def probability_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """run_id, model, scored, roc_auc, brier_score: how well stored probabilities rank reviews, and how far they are off."""
     return ev.probability_quality(read_table(spark, tables_dir, MODEL_PREDICTIONS))
+
+
+def compare_model_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether one model of a run is really better than another, from the reviews that only one of them got right."""
+    return ev.compare_pairs(read_table(spark, tables_dir, MODEL_PREDICTIONS))

@@ -284,7 +284,7 @@ def document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id, features: every review's mean saved word vector."""
     prepared = text_prep.preprocess(reviews(spark, tables_dir), Dictionaries.load(spark, tables_dir))
     vectors = read_table(spark, tables_dir, WORD_VECTORS)
-    return features.document_vectors(prepared, vectors, features.vector_dimension(vectors))
+    return features.document_vectors(prepared, vectors, features.vector_dimension(vectors) or word2vec.VECTOR_SIZE)
 
 
 def train_word2vec(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,3 +70,21 @@ def movie_sentiment_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     strongest = Window.partitionBy("movie_id").orderBy(F.round(F.abs("lift"), 9).desc(), "term")
     return (lifts.withColumn("rank", F.row_number().over(strongest).cast("int")).where(F.col("rank") <= TOP_DRIVERS)
             .select("movie_id", "rank", "term", "reviews", "lift"))
+
+
+def next_texts_to_label(spark: SparkSession, tables_dir: str, n: int = 500) -> DataFrame:
+    """rank, request_id, text, margin, requests: the incoming texts on which the saved model is least sure.
+
+    Requests with the same cleaned text are one text, and a text of which a reader
+    has seen any request is left out. Texts without a term of the model say
+    nothing about it and are left out too.
+    """
+    job = ScoredInbox(spark, tables_dir)
+    known = ops.term_weights(job.prepared, job.model).select(ops.KEY).distinct()
+    read = read_table(spark, tables_dir, INBOX_LABELS).select(ops.KEY, F.lit(True).alias("read")).distinct()
+    texts = (job.scored().join(known, ops.KEY, "left_semi").join(read, ops.KEY, "left").groupBy("clean_text")
+             .agg(F.min(F.struct(ops.KEY, "margin")).alias("first"), F.count(F.lit(1)).alias("requests"), F.max("read").alias("read")))
+    order = [F.round(F.abs("margin"), 9), F.col(ops.KEY)]
+    top = texts.where("read is null").select("first.*", "requests").orderBy(*order).limit(n)
+    return (job.valid.select(ops.KEY, "text").join(F.broadcast(top), ops.KEY)
+            .select(F.row_number().over(Window.orderBy(*order)).alias("rank"), ops.KEY, "text", "margin", "requests"))
