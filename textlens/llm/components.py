@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from textlens.llm.tables import look_up, stored
 
 
+HUB = 10_000  # edges of one node that may meet in one task
+
+
 def components(edges: DataFrame, job: str = "components") -> DataFrame:
     """(node, root): the smallest node that each node of ``edges`` (a, b) can reach.
 
@@ -21,7 +24,8 @@ def components(edges: DataFrame, job: str = "components") -> DataFrame:
     while True:
         both = current.union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = look_up(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        most = both.groupBy("a").count().agg(F.max("count")).first()[0] or 0
+        large = (look_up(both, least, "a") if most > HUB else both.join(least, "a")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.union(least.where("a != m")).where("a != b").distinct()
         down = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(down, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(down).distinct()

@@ -34,7 +34,7 @@ SKETCH_CHUNK = 1 << 13
 LARGEST_LIGHT = 10
 BLOCK_WEIGHT = 1 << 21
 LEAST_WEIGHT = 1 << 11
-HELD_POSTINGS = 1 << 20
+HELD_POSTINGS = 1 << 19
 TASKS_ADDED = 256  # tasks whose shingle counts one group adds up
 DENSE_LIST = 24
 WANTED_BITS = 26
