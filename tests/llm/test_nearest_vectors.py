@@ -57,3 +57,10 @@ def test_one_long_vector_and_small_tables(spark):
         assert set(got) == set(range(0, n, 20)) and {len(v) for v in got.values()} == {k}
         true = {q: {i for i in np.argsort(-x[:n] @ x[q])[:k + 1] if i != q} for q in got}
         assert sum(len(true[q] & got[q]) for q in got) >= least * k * len(got)
+
+
+def test_equal_scores_go_to_the_smallest_keys(spark):
+    rows = [(i, [float(i == j) for j in range(100)]) for i in range(100)]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_vectors(docs, F.col("vec_id") % 50 == 0).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [*range(1, 21), *range(20)]
