@@ -97,3 +97,12 @@ def test_least_sure_texts_come_first(spark, odd):
     want = sorted(left, key=lambda t: (round(abs(t[1]), 9), t[0]))[:500]
     got = monitor_jobs.next_texts_to_label(spark, odd).orderBy("rank").collect()
     assert [(r.rank, r.request_id, r.requests) for r in got] == [(i + 1, k, n) for i, (k, _, n) in enumerate(want)] and want
+
+
+def test_ablation_leaves_one_step_out_at_a_time(spark, faulty):
+    rows = {r.setting: r for r in experiment_jobs.text_preparation_ablation(spark, faulty).collect()}
+    assert sorted(rows) == ["full", "links_kept", "no_lemmas", "no_pairs", "stop_words_kept", "tags_kept"]
+    full = rows["full"]
+    assert full.train_tokens == rows["no_lemmas"].train_tokens == rows["no_pairs"].train_tokens <= rows["stop_words_kept"].train_tokens
+    assert rows["no_pairs"].terms < full.terms
+    assert all(r.recall == r.accuracy > 0.8 for r in rows.values())

@@ -64,9 +64,15 @@ def squeeze_whitespace(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(_col(c), WHITESPACE_RUN, " "))
 
 
-def clean_text(c: Column | str) -> Column:
-    """Lower-case, then delete tags, links and non-letters, then squeeze whitespace."""
-    return squeeze_whitespace(keep_letters(strip_urls(strip_html(lowercase(c)))))
+def clean_text(c: Column | str, tags: bool = False, links: bool = False) -> Column:
+    """Lower-case, then delete tags, links and non-letters, then squeeze whitespace.
+
+    With ``tags`` or ``links`` their letters stay in the text.
+    """
+    text = lowercase(c)
+    text = text if tags else strip_html(text)
+    text = text if links else strip_urls(text)
+    return squeeze_whitespace(keep_letters(text))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -21,21 +21,23 @@ from textlens.storage import collect_bounded
 BROADCAST_VECTOR_LIMIT = 500_000
 
 
-def terms(tokens: str = "tokens", min_length: int = 2) -> "F.Column":
-    """Unigrams (tokens of at least ``min_length`` letters) then bigrams of adjacent such tokens."""
+def terms(tokens: str = "tokens", min_length: int = 2, pairs: bool = True) -> "F.Column":
+    """Unigrams (tokens of at least ``min_length`` letters) then, with ``pairs``, bigrams of adjacent such tokens."""
     kept = F.filter(F.col(tokens), lambda t: F.length(t) >= min_length)
+    if not pairs:
+        return kept
     n = F.size(kept)
     bigrams = F.when(n > 1, F.zip_with(F.slice(kept, 1, n - 1), F.slice(kept, 2, n - 1),
                                        lambda a, b: F.concat(a, F.lit(" "), b)))
     return F.concat(kept, F.coalesce(bigrams, F.array().cast("array<string>")))
 
 
-def ngram_counts(docs: DataFrame, key: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
+def ngram_counts(docs: DataFrame, key: str = "doc_id", keep: tuple[str, ...] = (), pairs: bool = True) -> DataFrame:
     """One row per (key, term) occurring in the row's tokens, with ``tf``."""
     # Token lists are much smaller than their n-grams, so they are dealt out by key
     # before they are expanded; counting then needs no shuffle of its own. The kept
     # columns depend on the key alone, so grouping on them too changes nothing.
-    return (elements(docs.select(key, *keep, "tokens").repartition(F.col(key)), terms(), "term", key, *keep)
+    return (elements(docs.select(key, *keep, "tokens").repartition(F.col(key)), terms(pairs=pairs), "term", key, *keep)
             .groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 

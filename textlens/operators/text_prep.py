@@ -6,7 +6,7 @@ a stream, so a text always gets the same tokens wherever it comes from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textlens.functions.text import clean_text, tokenize
@@ -46,6 +46,11 @@ def tokenize_reviews(df: DataFrame, stop: list[str], key: str = "doc_id",
     return spread(df, key).select(key, *keep, tokenize(clean_text(text_col), stop).alias("tokens"))
 
 
+def lemma_tokens(text: Column | str, stop: list[str], dicts: Dictionaries, tags: bool = False, links: bool = False) -> Column:
+    """The lemmatised tokens of a text, for use in any projection."""
+    return F.transform(tokenize(clean_text(text, tags, links), stop), dicts.lemmatizer.lemma)
+
+
 def lemma_counts(df: DataFrame, dicts: Dictionaries, by: tuple[str, ...] = ()) -> DataFrame:
     """*by, word, freq: occurrences of each lemma. Words are counted as written first, so each is looked up once."""
     written = token_counts(tokenize_reviews(df, stop_list(dicts.stop), keep=by), by)
