@@ -19,7 +19,17 @@ def fit(weights: DataFrame, vocab: DataFrame, class_rows: DataFrame, alpha: floa
     ``weights`` holds label, term_id, weight of training rows; ``class_rows``
     holds label and n (training rows per label, empty rows included).
     """
-    sums = weights.groupBy("label", "term_id").agg(F.sum("weight").alias("s"))
+    return from_sums(weight_sums(weights), vocab, class_rows, alpha, labels)
+
+
+def weight_sums(weights: DataFrame) -> DataFrame:
+    """label, term_id, s: all that the model needs to know of its examples' terms. Sums of several batches add up."""
+    return weights.groupBy("label", "term_id").agg(F.sum("weight").alias("s"))
+
+
+def from_sums(sums: DataFrame, vocab: DataFrame, class_rows: DataFrame, alpha: float = 0.1,
+              labels: tuple[int, ...] = (0, 1)) -> DataFrame:
+    """As ``fit``, from the summed weights."""
     grid = vocab.select("term_id", "term", F.explode(F.array(*[F.lit(c) for c in labels])).alias("label"))
     v = vocab.count()
     per = grid.join(sums, ["label", "term_id"], "left").withColumn("s", F.coalesce("s", F.lit(0.0)))

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from textlens.plans.inbox_jobs import DEFAULT_MODEL, load_scoring_model
-from textlens.sources.tables import REVIEW_INBOX, REVIEW_SPLITS, Dictionaries, table_path
+from textlens.plans.model_jobs import TrainingData
+from textlens.sources.tables import INBOX_LABELS, REVIEW_INBOX, REVIEW_SPLITS, Dictionaries, table_path
 from textlens.storage import dataset_folder
 from textlens.streaming import inbox as inbox_streams
+from textlens.streaming import learning
 from textlens.streaming import reviews as review_streams
 
 
@@ -55,3 +57,13 @@ def append_reviews_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = dataset_folder(spark, "streams/append_reviews", source)
     corpus, _ = review_streams.append_reviews(spark, source, out)
     return corpus
+
+
+def update_model_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The naive Bayes model of the training reviews, kept current with incoming texts and their labels."""
+    paths = [table_path(tables_dir, name) for name in (REVIEW_INBOX, INBOX_LABELS)]
+    root = dataset_folder(spark, "streams/update_model", table_path(tables_dir, REVIEW_SPLITS), *paths)
+    if not learning.has_start(spark, root):
+        data = TrainingData(spark, tables_dir)
+        learning.save_start(spark, root, data.weights_of("train"), data.vocab, data.class_rows)
+    return learning.learn(spark, root, *paths, Dictionaries.load(spark, tables_dir))
