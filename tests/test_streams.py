@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from textlens.plans import inbox_jobs, inbox_sql, stream_jobs
+from textlens.plans import inbox_jobs, inbox_sql, model_sql, stream_jobs
 from textlens.sources.tables import Dictionaries
 from textlens.streaming import inbox as streams
 from textlens.streaming import reviews as review_streams
@@ -18,6 +18,7 @@ CHECKED = [
     ("explain_inbox_stream", stream_jobs.explain_inbox_stream, inbox_sql.EXPLAIN_INBOX_PREDICTIONS_SQL),
     ("stream_sentiment_counts", stream_jobs.stream_sentiment_counts, inbox_sql.STREAM_SENTIMENT_COUNTS_SQL),
     ("stream_top_words", stream_jobs.stream_top_words, inbox_sql.STREAM_TOP_WORDS_SQL),
+    ("update_model_stream", stream_jobs.update_model_stream, model_sql.UPDATE_MODEL_STREAM_SQL),
     ("append_reviews_stream", stream_jobs.append_reviews_stream, inbox_sql.APPEND_REVIEWS_STREAM_SQL),
 ]
 

@@ -6,7 +6,7 @@ logistic regression, SVM, forest and word vectors are tested by properties.
 
 from textlens.plans.corpus_sql import SPLIT_CTES
 from textlens.plans.evaluation_sql import counts_cte, scores_select
-from textlens.plans.text_sql import PREPARED_REVIEWS_CTES, prepared_ctes
+from textlens.plans.text_sql import PREPARED_REVIEWS_CTES, WS, prepared_ctes
 
 
 def terms_ctes(source: str, key: str, cols: str) -> str:
@@ -83,3 +83,19 @@ SELECT p.doc_id, CASE WHEN h.vs IS NULL THEN list_transform(generate_series(1, d
                       ELSE list_transform(generate_series(1, dim.d), lambda i: list_avg(list_transform(h.vs, lambda v: v[i]))) END
        AS features
 FROM prepared p CROSS JOIN dim LEFT JOIN hits h USING (doc_id)"""
+
+_LABELLED_REQUESTS = f"""(SELECT DISTINCT request_id, i.text, l.label FROM review_inbox i JOIN inbox_labels l USING (request_id)
+                          WHERE l.label IN (0, 1) AND regexp_matches(i.text, '[^{WS}]'))"""
+
+UPDATE_MODEL_STREAM_SQL = f"""WITH RECURSIVE {TRAINING_CTES},
+new_docs AS (WITH RECURSIVE {prepared_ctes(_LABELLED_REQUESTS, 'request_id', ', label')} SELECT request_id, label, tokens FROM prepared),
+new_counts AS (WITH {terms_ctes('new_docs', 'request_id', ', label')} SELECT * FROM counts),
+new_raw AS (SELECT c.request_id, c.label, v.term_id, (1 + ln(c.tf)) * v.idf AS raw FROM new_counts c JOIN vocab v USING (term)),
+all_weights AS (SELECT label, term_id, weight FROM tfidf WHERE subset = 'train' UNION ALL
+                SELECT label, term_id, raw / sqrt(sum(raw * raw) OVER (PARTITION BY request_id)) FROM new_raw),
+all_sums AS (SELECT label, term_id, sum(weight) AS s FROM all_weights GROUP BY ALL),
+examples AS (SELECT label, count(*) AS n FROM (SELECT label FROM docs WHERE subset = 'train' UNION ALL SELECT label FROM new_docs) GROUP BY label)
+SELECT e.label, v.term_id, v.term,
+       ln((coalesce(s.s, 0) + 0.1) / (sum(coalesce(s.s, 0)) OVER (PARTITION BY e.label) + 0.1 * vsize.v)) AS theta,
+       ln(e.n / (SELECT sum(n) FROM examples)) AS log_prior, e.n AS examples
+FROM vocab v CROSS JOIN examples e CROSS JOIN vsize LEFT JOIN all_sums s ON s.term_id = v.term_id AND s.label = e.label"""
