@@ -91,3 +91,13 @@ def test_weighted_scores_match_spark_evaluator(spark, odd):
     for metric, col in [("accuracy", "accuracy"), ("weightedPrecision", "precision"),
                         ("weightedRecall", "recall"), ("f1", "f1_score")]:
         assert abs(MulticlassClassificationEvaluator(metricName=metric).evaluate(df) - ours[col]) < 1e-12
+
+
+@pytest.mark.parametrize("broadcast_bytes", [16, 1 << 20])
+def test_pooling_is_the_same_with_vectors_dealt_out_by_word(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(features, "BROADCAST_VECTOR_BYTES", broadcast_bytes)
+    docs = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "a", "b"]), (3, ["c", "zz", "a"]), (4, ["zz"]), (5, [])], "doc_id long, tokens array<string>")
+    vecs = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 2.0]), ("c", [3.0, 3.0]), ("unused", [9.0, 9.0])], "word string, vec array<double>")
+    got = {r.doc_id: r.features for r in features.document_vectors(docs, vecs, 2).collect()}
+    want = {1: [0.5, 1.0], 2: [2 / 3, 2 / 3], 3: [2.0, 1.5], 4: [0.0, 0.0], 5: [0.0, 0.0]}
+    assert got == {k: pytest.approx(v) for k, v in want.items()}

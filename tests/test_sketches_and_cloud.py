@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from textlens.operators import sketches
+from textlens.operators import collocations, sketches
 from textlens.plans import model_jobs, text_jobs
 from textlens.sources.tables import stop_words
 
@@ -56,7 +57,9 @@ def _cloud_brute_force(token_lists, stop, k=200, threshold=30.0):
     return [(i + 1, t, c, c / top) for i, (t, c) in enumerate(kept)]
 
 
-def test_word_cloud_terms_match_brute_force(spark, odd):
+@pytest.mark.parametrize("common", [5, collocations.COMMON_WORDS])
+def test_word_cloud_terms_match_brute_force(spark, odd, monkeypatch, common):
+    monkeypatch.setattr(collocations, "COMMON_WORDS", common)
     got = text_jobs.word_cloud_terms(spark, odd).collect()
     docs = text_jobs.prepared_reviews(spark, odd, keep=("label",)).collect()
     stop = {r["word"] for r in stop_words(spark, odd, "cloud").collect()}

@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textlens.functions.text import elements
+from textlens.operators.joins import join_words
 from textlens.operators.stats import rank_top
 from textlens.storage import checkpointed
 
+# This many of the most frequent words are broadcast to the pairs that hold them.
+COMMON_WORDS = 50_000
+
 
 def _fold_plurals(counts: DataFrame, item: str) -> DataFrame:
     """Map an item ending in 's' (not 'ss') onto its form without the 's' when that form occurs.
@@ -74,14 +78,12 @@ def cloud_terms(docs: DataFrame, stop: list[str], k: int = 200, threshold: float
     pair_counts = checkpointed(raw_pairs.join(pair_std, ["label", "pair"]).groupBy("label", "std")
                                .agg(F.sum("c").alias("k")).withColumnRenamed("std", "pair"))
     parts = F.split("pair", " ")
-    std_of = word_std.select("label", F.col("word").alias("w"), "std")
-    counts = word_counts.select("label", F.col("word").alias("w"), F.col("count"))
-    scored = (pair_counts.withColumn("_w1", parts[0]).withColumn("_w2", parts[1])
-              .join(std_of.select("label", F.col("w").alias("_w1"), F.col("std").alias("w1")), ["label", "_w1"])
-              .join(std_of.select("label", F.col("w").alias("_w2"), F.col("std").alias("w2")), ["label", "_w2"])
-              .join(counts.select("label", F.col("w").alias("w1"), F.col("count").alias("a")), ["label", "w1"])
-              .join(counts.select("label", F.col("w").alias("w2"), F.col("count").alias("b")), ["label", "w2"])
-              .join(F.broadcast(totals), "label"))
+    known = checkpointed(word_std.join(word_counts.withColumnRenamed("word", "std"), ["label", "std"]))
+    first, second = (known.select("label", F.col("word").alias(f"_{w}"), F.col("std").alias(w), F.col("count").alias(n))
+                     for w, n in (("w1", "a"), ("w2", "b")))
+    scored = pair_counts.withColumn("_w1", parts[0]).withColumn("_w2", parts[1])
+    scored = join_words(scored, first, ["label", "_w1"], "a", COMMON_WORDS)
+    scored = join_words(scored, second, ["label", "_w2"], "b", COMMON_WORDS).join(F.broadcast(totals), "label")
     colloc = checkpointed(
         scored.where(collocation_score(F.col("k"), F.col("a"), F.col("b"), F.col("n_words")) > threshold)
         .select("label", "pair", "w1", "w2", "k"))
@@ -93,5 +95,5 @@ def cloud_terms(docs: DataFrame, stop: list[str], k: int = 200, threshold: float
     all_terms = adjusted.unionByName(colloc.select("label", F.col("pair").alias("term"), F.col("k").alias("count")))
     top = rank_top(all_terms.where(F.col("count") > 0), k, ("label",), value="count", item="term")
     top = top.select("label", "rank", "term", F.col("count").cast("bigint").alias("count"))
-    first = F.max(F.when(F.col("rank") == 1, F.col("count"))).over(Window.partitionBy("label"))
-    return top.withColumn("weight", F.col("count") / first)
+    largest = F.max(F.when(F.col("rank") == 1, F.col("count"))).over(Window.partitionBy("label"))
+    return top.withColumn("weight", F.col("count") / largest)

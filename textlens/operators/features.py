@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textlens.functions.text import elements
-from textlens.storage import collect_bounded
+from textlens.operators.joins import join_words
+from textlens.storage import checkpointed, collect_bounded
 
-# Word-vector tables up to this many words are broadcast to every task.
-BROADCAST_VECTOR_LIMIT = 500_000
+# Word vectors broadcast to every task take at most this much memory.
+BROADCAST_VECTOR_BYTES = 128 << 20
 
 
 def terms(tokens: str = "tokens", min_length: int = 2, pairs: bool = True) -> "F.Column":
@@ -98,12 +99,18 @@ def document_vectors(docs: DataFrame, vectors: DataFrame, dim: int, key: str = "
 
     Repeats count; unknown tokens are skipped and not counted; rows with no
     known token get ``dim`` zeros. The mean is Spark ML's vector summarizer.
+    Vectors that don't all fit a broadcast are dealt out by word, but for those
+    of the most frequent words.
     """
-    n_words = vectors.count()
     table = vectors.select(F.col(word).alias("token"), array_to_vector(F.col(vec)).alias("_v"))
-    if n_words <= BROADCAST_VECTOR_LIMIT:
-        table = F.broadcast(table)
-    hits = elements(docs, "tokens", "token", key).join(table, "token")
+    limit = BROADCAST_VECTOR_BYTES // (8 * max(dim, 1))
+    if vectors.count() <= limit:
+        hits = elements(docs, "tokens", "token", key).join(F.broadcast(table), "token")
+    else:
+        docs = checkpointed(docs.select(key, *keep, "tokens"))
+        tokens = elements(docs, "tokens", "token", key)
+        table = checkpointed(table.join(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("_n")), "token"))
+        hits = join_words(tokens, table, ["token"], "_n", limit)
     means = hits.groupBy(key).agg(Summarizer.mean(F.col("_v")).alias("_m"))
     zeros = F.array_repeat(F.lit(0.0), dim)
     return (docs.select(key, *keep).join(means, key, "left")
