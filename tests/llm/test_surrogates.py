@@ -33,3 +33,21 @@ def test_distinct_entities_stay_distinct(spark):
     out = s.assign_surrogates(spark.createDataFrame(rows, "kind string, entity string"), "key").collect()
     assert len(out) == len(rows) == len({(r.kind, r.surrogate) for r in out})
     assert not {(r.kind, r.surrogate) for r in out} & set(rows)
+
+
+def test_lone_names_get_the_surrogate_of_the_full_ones(spark):
+    text = "Weber called. Herr Weber and James Smith met John Weber; James told Smith, not Smithson or McWeber: Weber's turn."
+    docs = spark.createDataFrame([(1, text), (2, "Weber and James, without a title"), (None, text)], "doc_id long, text string")
+    got = {r.doc_id: r for r in s.replace_personal_data(docs, "key").collect()}
+    weber, james, smith, john = re.fullmatch(
+        r"(\w+) called\. Herr \1 and (\w+) (\w+) met (\w+) \1; \2 told \3, not Smithson or McWeber: \1's turn\.", got[1].text).groups()
+    assert weber != "Weber" and smith != "Smith" and james != john and james != "James" and got[1].n_replaced == 9
+    assert got[2].text == "Weber and James, without a title" and got[2].n_replaced == 0 and got[None].text == got[1].text
+
+
+def test_the_secret_stays_out_of_the_plan(spark, capsys):
+    entities = spark.createDataFrame([("surname", "weber"), ("given", "james")], "kind string, entity string")
+    drawn = s._with_secret(entities, "made-up-key").select(s._surrogate(s.F.col("kind"), s.F.col("entity"), s.F.lit(0)))
+    drawn.explain("extended")
+    shown = capsys.readouterr().out
+    assert "Physical Plan" in shown and "made-up-key" not in shown

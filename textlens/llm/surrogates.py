@@ -5,6 +5,9 @@ is the same stand-in everywhere. Letters stay letters of their script and case,
 vowels stay vowels, digits stay digits, and separators stay. Given names get
 another name of the same gender and script. Surrogates that clash with each
 other or with a real entity are derived again. All of it is Spark SQL.
+
+Person names are found after a title or with a known given name. Wherever else
+such a name stands in the same text, it gets the same surrogate.
 """
 
 from __future__ import annotations
@@ -44,7 +47,10 @@ def _any(*kinds: str) -> str:
 # Most places in a text are ruled out by one character before any kind is tried; only an address may follow a letter.
 PATTERN = (rf"(?<!\w)(?:{_any('email')}|(?=[\d+(])(?:{_any('ip', 'ssn', 'phone', 'card')})|(?=\p{{Lu}})(?:{_any('iban', 'given', 'surname')}))"
            rf"|(?=\d)(?:{KINDS['ip']})")
+# the edges of capitalised words
+EDGES = r"(?<![\w\p{L}])(?=\p{Lu})|(?<=\p{L})(?![\w\p{L}])"
 DIGIT_KINDS = ("ssn", "phone", "card")
+NAME_KINDS = ("surname", "given")
 # characters that stand in for each other
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "àâéèêëîïôöùûüäáíóú")
 
@@ -63,18 +69,24 @@ def _entity(kind: Column, match: Column) -> Column:
     return F.when(kind.isin(*DIGIT_KINDS), F.regexp_replace(match, r"\D", "")).otherwise(F.lower(match))
 
 
-def _given_names(secret: str) -> Column:
+def _given_names(secret: str) -> dict[str, str]:
     """Each name's stand-in: the next one of its list, in an order that the secret decides."""
-    pairs = []
+    pairs = {}
     for names in GIVEN:
         order = sorted(names, key=lambda n: hashlib.sha256(f"{secret}:{n}".encode()).digest())
-        pairs += [F.lit(x.lower()) for a, b in zip(order, order[1:] + order[:1]) for x in (a, b)]
-    return F.create_map(*pairs)
+        pairs |= {a.lower(): b.lower() for a, b in zip(order, order[1:] + order[:1])}
+    return pairs
+
+
+def _with_secret(entities: DataFrame, secret: str) -> DataFrame:
+    """The secret and what follows from it as columns: as literals they would stand in query plans and event logs."""
+    row = entities.sparkSession.createDataFrame([(secret, _given_names(secret))], "_secret string, _given map<string,string>")
+    return entities.crossJoin(F.broadcast(row))
 
 
-def _surrogate(kind: Column, entity: Column, turn: Column, secret: str) -> Column:
+def _surrogate(kind: Column, entity: Column, turn: Column) -> Column:
     """Stand-in for an entity, character by character; ``turn`` gives another after a clash."""
-    noise = F.sha2(F.concat_ws(":", F.lit(secret), kind, entity, turn.cast("string")), 512)
+    noise = F.sha2(F.concat_ws(":", F.col("_secret"), kind, entity, turn.cast("string")), 512)
     domain_end = F.length(entity) - F.length(F.substring_index(entity, ".", -1))
 
     def other(c: Column, i: Column) -> Column:
@@ -88,7 +100,7 @@ def _surrogate(kind: Column, entity: Column, turn: Column, secret: str) -> Colum
     spelt = F.array_join(F.transform(F.split(entity, ""), other), "")
     octets = F.array_join(F.transform(F.array(*[F.lit(k) for k in range(4)]), lambda k: (
         F.conv(F.substring(noise, k * 4 + 1, F.lit(4)), 16, 10).cast("int") % 223 + 1).cast("string")), ".")
-    return F.when(kind == "ip", octets).when(kind == "given", _given_names(secret)[entity]).otherwise(spelt)
+    return F.when(kind == "ip", octets).when(kind == "given", F.col("_given")[entity]).otherwise(spelt)
 
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
@@ -96,7 +108,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     real = stored(entities.select("kind", "entity").distinct(), "entities")
     taken, waiting, turn = None, real, 0
     while True:
-        drawn = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("entity"), F.lit(turn), secret))
+        drawn = _with_secret(waiting, secret).select("kind", "entity", _surrogate(F.col("kind"), F.col("entity"), F.lit(turn)).alias("surrogate"))
         names = drawn.where("kind = 'given'")
         fresh = drawn.where("kind != 'given'").join(real.select("kind", F.col("entity").alias("surrogate")), ["kind", "surrogate"], "left_anti")
         if taken is not None:
@@ -108,8 +120,8 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
         turn += 1
         if waiting.isEmpty() or turn == 64:  # formats of very few values can run out
             break
-    spare = F.concat(F.lit("["), F.upper("kind"), F.lit("-"), F.substring(F.sha2(F.concat(F.lit(secret), "entity"), 256), 1, 16), F.lit("]"))
-    return taken.union(waiting.select("kind", "entity", spare))
+    spare = F.concat(F.lit("["), F.upper("kind"), F.lit("-"), F.substring(F.sha2(F.concat("_secret", "entity"), 256), 1, 16), F.lit("]"))
+    return taken.union(_with_secret(waiting, secret).select("kind", "entity", spare))
 
 
 def _laid_over(match: Column, kind: Column, surrogate: Column) -> Column:
@@ -135,10 +147,22 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     found = found.withColumn("kind", _kind(F.col("_match"))).withColumn("entity", _entity(F.col("kind"), F.col("_match")))
     found = stored(found, "personal-data")
     named = found.join(assign_surrogates(found, secret), ["kind", "entity"])
-    new = F.struct("_at", _laid_over(F.col("_match"), F.col("kind"), F.col("surrogate")).alias("new"))
-    per_text = named.groupBy(F.col("_key").alias("_of"), F.col("_hash").alias("_same")).agg(F.array_sort(F.collect_set(new)).alias("_new"))
-    pieces = F.split("_text", PATTERN, -1)
-    joined = F.array_join(F.transform(pieces, lambda p, i: F.concat(p, F.coalesce(F.get(F.col("_new"), i)["new"], F.lit("")))), "")
-    return (rows.join(per_text, F.col("_key").eqNullSafe(F.col("_of")) & (F.col("_hash") == F.col("_same")), "left")
-            .select(F.col("_key").alias(key), F.when(F.col("_new").isNull(), F.col("_text")).otherwise(joined).alias(text),
-                    F.coalesce(F.size("_new"), F.lit(0)).cast("long").alias("n_replaced")))
+    named = named.withColumn("new", _laid_over(F.col("_match"), F.col("kind"), F.col("surrogate")))
+    names = [F.map_from_entries(F.collect_set(F.when(F.col("kind") == kind, F.struct("_match", "new")))).alias(f"_{kind}") for kind in NAME_KINDS]
+    per_text = (named.groupBy(F.col("_key").alias("_of"), F.col("_hash").alias("_same"))
+                .agg(F.array_sort(F.collect_set(F.struct("_at", "new"))).alias("_new"), *names))
+
+    def lone(word: Column) -> Column:
+        """The surrogate of a name that stands by itself, null for other words."""
+        return F.when(word.rlike(r"^\p{Lu}"), F.coalesce(*[F.try_element_at(F.col(f"_{kind}"), word) for kind in NAME_KINDS]))
+
+    # the text between the places found, cut into words only where the text holds names
+    between = F.transform(F.split("_text", PATTERN, -1), lambda p: F.when(
+        F.size("_surname") + F.size("_given") > 0, F.split(p, EDGES, -1)).otherwise(F.array(p)))
+    cut = (rows.join(per_text, F.col("_key").eqNullSafe(F.col("_of")) & (F.col("_hash") == F.col("_same")), "left")
+           .withColumn("_between", F.when(F.col("_new").isNotNull(), between)))
+    joined = F.array_join(F.transform("_between", lambda words, i: F.concat(
+        F.array_join(F.transform(words, lambda w: F.coalesce(lone(w), w)), ""), F.coalesce(F.get(F.col("_new"), i)["new"], F.lit("")))), "")
+    again = F.size(F.filter(F.flatten("_between"), lambda w: lone(w).isNotNull()))
+    return cut.select(F.col("_key").alias(key), F.when(F.col("_new").isNull(), F.col("_text")).otherwise(joined).alias(text),
+                      F.when(F.col("_new").isNull(), 0).otherwise(F.size("_new") + again).cast("long").alias("n_replaced"))
