@@ -1,6 +1,9 @@
-"""Gradients against differences, and scores of ordered against shuffled text."""
+"""Gradients against differences, and scores against plain sums, of shuffled text and of misplaced rare words."""
+
+from collections import Counter
 
 import numpy as np
+import pytest
 
 from textlens.llm import masked_lm as lm
 
@@ -40,3 +43,44 @@ def test_order_matters(spark):
     assert min(got[i].score for i in range(100)) > max(got[2000 + i].score for i in range(20))
     assert got[3000].score is None and got[3001].n_words == 0 and got[3002].score < 0
     assert lm.score_documents(docs.limit(0)).count() == 0
+
+
+def test_scores_equal_plain_sums(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.2, 60) % 5000) for _ in range(200)] + ["", None, "alone", "alone"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = lm.learn(docs)
+    got = {r.doc_id: r for r in lm.score_documents(docs, model=model).collect()}
+    words = [(i, w) for i, t in enumerate(texts) for w in (t or "").split()]
+    frequent = {w for w, _ in Counter(w for _, w in words).most_common()[:lm.OWN]}
+    grid = lm.Words(lm.Texts(lm.pa.array(texts)), lm.NON_SPACE)
+    slot, number, around = lm._windows(grid, model.vocabulary)
+    rare = number >= lm.OWN
+    assert len({w for (_, w), r in zip(words, rare) if not r}) == lm.OWN == len(frequent)
+    word, here, shared = (Counter(x[rare].tolist()) for x in (slot >> 8, slot, number))
+    between = Counter(zip(number[rare].tolist(), (slot[rare] & 255).tolist()))
+    distinct = Counter(n for _, n in {*zip((slot[rare] >> 8).tolist(), number[rare].tolist())})
+    want = Counter()
+    for (doc, _), s, n, log in zip(words, slot.tolist(), number.tolist(), lm.forward(lm._split(model.network), number, around)):
+        want[doc] += log
+        if n >= lm.OWN:
+            usual = (word[s >> 8] - 1 + lm.UNSEEN) / (shared[n] - 1 + lm.UNSEEN * distinct[n])
+            want[doc] += np.log((here[s] - 1 + lm.PRIOR * usual) / (between[n, s & 255] - 1 + lm.PRIOR))
+    assert len(got) == len(texts)
+    for i, r in got.items():
+        assert r.log_likelihood == pytest.approx(want[i], abs=1e-3)
+
+
+def test_rare_words_have_their_places(spark):
+    """5,000 rare words, each between the two frequent words of its family; some stand once between those of another."""
+    rows = [(4 * i + k, f"left{i % 50} rare{i} right{i % 50}") for i in range(5000) for k in range(3)]
+    often = [(200_000 + i, " ".join(f"often{w}" for w in range(lm.OWN))) for i in range(10)]
+    wrong = [(100_000 + i, f"left{(i + 7) % 50} rare{i} right{(i + 7) % 50}") for i in range(0, 5000, 25)]
+    got = {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows + often + wrong, "doc_id long, text string")).collect()}
+    better = [got[4 * (i - 100_000)] > got[i] for i, _ in wrong]
+    assert np.mean(better) > 0.97
+
+
+def test_null_and_repeated_keys(spark):
+    docs = spark.createDataFrame([(None, "a b"), ("k", "a b"), ("k", "a b c"), (None, None)], "name string, body string")
+    assert sorted(r.n_words for r in lm.score_documents(docs, "name", "body").collect()) == [0, 2, 2, 3]
