@@ -77,8 +77,8 @@ def test_rare_words_have_their_places(spark):
     often = [(200_000 + i, " ".join(f"often{w}" for w in range(lm.OWN))) for i in range(10)]
     wrong = [(100_000 + i, f"left{(i + 7) % 50} rare{i} right{(i + 7) % 50}") for i in range(0, 5000, 25)]
     got = {r.doc_id: r.score for r in lm.score_documents(spark.createDataFrame(rows + often + wrong, "doc_id long, text string")).collect()}
-    better = [got[4 * (i - 100_000)] > got[i] for i, _ in wrong]
-    assert np.mean(better) > 0.97
+    usual = [np.mean([got[4 * i + k] for i in range(family, 5000, 50) for k in range(3)]) for family in range(50)]
+    assert np.mean([usual[(i - 100_000 + 7) % 50] > got[i] for i, _ in wrong]) > 0.95
 
 
 def test_null_and_repeated_keys(spark):

@@ -87,10 +87,11 @@ def _windows(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarr
         at = np.minimum(np.searchsorted(vocabulary.own, word), len(vocabulary.own) - 1)
         number = np.where(vocabulary.own[at] == word, vocabulary.number[at], number)
     around = np.full((len(number), 2 * SIDE), WORDS)
-    for k, step in enumerate([s for s in range(-SIDE, SIDE + 1) if s]):
-        at = np.arange(len(number)) + step
-        inside = (at >= words.first[words.row]) & (at < words.first[words.row + 1])
-        around[inside, k] = number[at[inside]]
+    place = np.arange(len(number)) - words.first[words.row]
+    left = words.counts[words.row] - place - 1
+    for step in range(1, SIDE + 1):
+        around[step:, SIDE - step] = np.where(place[step:] >= step, number[:-step], WORDS)
+        around[:-step, SIDE + step - 1] = np.where(left[:-step] >= step, number[step:], WORDS)
     beside = around[:, SIDE - 1] * (WORDS + 1) + around[:, SIDE]
     state = mix(beside.astype(np.uint64) + np.uint64(1)) % np.uint64(STATES)
     return word << 8 | state.astype(np.int64), number, around
@@ -103,44 +104,44 @@ def _cells(slot: np.ndarray, number: np.ndarray) -> np.ndarray:
 
 
 def _soft(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(1, keepdims=True)
+    """Softmax of each row, in place. Logits are cut at 80, so that no sum overflows."""
+    np.clip(logits, -80, 80, out=logits)
     np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
+    logits /= (logits @ np.ones(logits.shape[1], logits.dtype))[:, None]
     return logits
 
 
 def forward(parts: list[np.ndarray], number: np.ndarray, around: np.ndarray, grads: list[np.ndarray] | None = None) -> np.ndarray:
     """Log-probability of each word given its surroundings; adds mean gradients of its negative to ``grads``."""
     embed, w, b, wc, bc, wm, bm = parts
+    order = np.argsort(number.astype(np.int16), kind="stable")  # words of a class lie side by side
+    number, around = number[order], around[order]
     x = embed[around].reshape(len(number), -1)
     h = np.tanh(x @ w + b)
     group, member = number // CLASSES, number % CLASSES
     rows = np.arange(len(number))
-    pc = _soft(h @ wc + bc)
-    out = np.log(pc[rows, group] + 1e-12)
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-    dh = None
+    edges = np.searchsorted(group, np.arange(CLASSES + 1))
+    pc, pm = _soft(h @ wc + bc), np.empty((len(number), CLASSES), h.dtype)
+    for c in range(CLASSES):
+        own = slice(edges[c], edges[c + 1])
+        np.matmul(h[own], wm[c], out=pm[own])
+        pm[own] += bm[c]
+    _soft(pm)
+    out = np.empty(len(number), h.dtype)
+    out[order] = np.log(pc[rows, group] + 1e-12) + np.log(pm[rows, member] + 1e-12)
     if grads is not None:
         pc[rows, group] -= 1
+        pm[rows, member] -= 1
         pc /= len(number)
+        pm /= len(number)
         grads[3] += h.T @ pc
         grads[4] += pc.sum(0)
         dh = pc @ wc.T
-    for c in range(CLASSES):
-        own = order[edges[c]:edges[c + 1]]
-        if not len(own):
-            continue
-        p = _soft(h[own] @ wm[c] + bm[c])
-        at = np.arange(len(own))
-        out[own] += np.log(p[at, member[own]] + 1e-12)
-        if grads is not None:
-            p[at, member[own]] -= 1
-            p /= len(number)
-            grads[5][c] += h[own].T @ p
-            grads[6][c] += p.sum(0)
-            dh[own] += p @ wm[c].T
-    if grads is not None:
+        for c in range(CLASSES):
+            own = slice(edges[c], edges[c + 1])
+            grads[5][c] += h[own].T @ pm[own]
+            grads[6][c] += pm[own].sum(0)
+            dh[own] += pm[own] @ wm[c].T
         dh *= 1 - h * h
         grads[1] += x.T @ dh
         grads[2] += dh.sum(0)
@@ -293,7 +294,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", mo
                 row, rare = part.column("row").to_numpy(), number >= OWN
                 spread = mix(row.astype(np.uint64)).view(np.int64)  # deals the rows' own lines out evenly
                 yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(spread), part.column("key"), pa.array(words.counts),
-                                                  pa.array(np.bincount(words.row, logs, part.num_rows))], names)
+                                                  pa.array(np.bincount(words.row, logs, part.num_rows).astype(np.float64))], names)
                 n = int(rare.sum())
                 yield pa.RecordBatch.from_arrays([pa.array(row[words.row[rare]]), pa.array(slot[rare]), pa.nulls(n, part.column("key").type),
                                                   pa.nulls(n, pa.int64()), pa.nulls(n, pa.float64())], names)
