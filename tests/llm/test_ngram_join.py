@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from textlens.llm import ngram_join as nj
 from textlens.llm.components import components
@@ -63,6 +64,23 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert nj.join_similar(docs.limit(0)).count() == 0
 
 
+def test_sketches_tell_chance_neighbours_apart(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size in (60, 400, 3000):
+        base = [f"w{i}" for i in rng.integers(0, 5000, size)]
+        rows += [base, base[:-size // 20] + [f"e{i}" for i in range(size // 20)], base[:12] + [f"w{i}" for i in rng.integers(0, 5000, size - 12)]]
+    sets = nj.ShingleSets(pa.array([" ".join(r) for r in rows]), 5)
+    hashes = [set(sets.hashes[i:j].tolist()) for i, j in zip(sets.first, sets.first[1:])]
+    sketches = sets.sketches()
+    for i, a in enumerate(hashes):
+        for j, b in enumerate(hashes):
+            assert nj.least_difference(sketches[i], sketches[j]) <= len(a ^ b)
+    table = spark.createDataFrame([(i, bytearray(s), len(h)) for i, (s, h) in enumerate(zip(sketches, hashes))], "node long, sketch binary, size long")
+    pairs = spark.createDataFrame([(k + d, k) for k in (0, 3, 6) for d in (1, 2)], "node long, least long")
+    assert sorted(tuple(r) for r in nj._maybe_similar(pairs, table, 75).collect()) == [(1, 0), (4, 3), (7, 6)]
+
+
 def test_overlaps_and_components(spark):
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 60, 40)) for _ in range(50)]

@@ -3,9 +3,10 @@
 *Light* sets are small: every subset that a partner of some size must share is
 enumerated as a key, and equal keys are links without any further check.
 *Heavy* sets meet in inverted lists. Each set files only its rarest shingles,
-which is enough for a similar pair to share a list. Sets that lists connect
-form loose clusters, usually tiny; each cluster then scans its own inverted
-lists for exact overlaps. The boundary between light and heavy is where the
+which is enough for a similar pair to share a list. Most sets that share one by
+chance are told apart by a small sketch of each set. The others form loose
+clusters, usually tiny; each cluster then scans its own inverted lists for
+exact overlaps. The boundary between light and heavy is where the
 estimated number of rows is least.
 
 Equal texts are one node throughout, and links are reduced to what keeps sets
@@ -39,6 +40,9 @@ TASKS_ADDED = 256  # tasks whose shingle counts one group adds up
 DENSE_LIST = 24
 WANTED_BITS = 26
 SIZE_BITS = 30  # set sizes below a billion
+SHORT_LIST = 16  # up to this many sets in a list are compared in pairs
+LEAST_CELLS = 64  # of a set's sketch
+SUMMARY = 3  # side of a row that stands for several sets
 
 
 def required_overlap(a, b, percent: int):
@@ -78,6 +82,14 @@ class ShingleSets:
         self.first = np.searchsorted(self.row, np.arange(len(column) + 1))
         self.sizes = np.diff(self.first)
 
+    def sketches(self) -> list[bytes]:
+        """How many shingles of each row fall in each of some cells, more of them for larger sets; empty if a cell overflows."""
+        cells = np.maximum(LEAST_CELLS, 1 << np.ceil(np.log2(np.maximum(self.sizes, 1) / 8)).astype(np.int64).clip(0))
+        first = np.concatenate([[0], np.cumsum(cells)])
+        place = first[self.row] + (mix(self.hashes).view(np.int64) & (cells[self.row] - 1))
+        counts = np.bincount(place, minlength=first[-1])
+        return [c.astype(np.uint8).tobytes() if c.max() < 256 else b"" for c in np.split(counts, first[1:-1])] if len(cells) else []
+
     def nodes(self) -> np.ndarray:
         """A number for each row's word sequence; equal texts have equal numbers."""
         w = self.words
@@ -98,23 +110,24 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _profile(docs: DataFrame, n: int) -> DataFrame:
-    """Per document its node and set size; and the task's shingle counts, a row for each chunk of cells: those above zero and their counts."""
+    """Per document its node, set size and sketch; and the task's shingle counts, a row for each chunk of cells: those above zero and their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.uint32)
-        names = ["key", "node", "size", "chunk", "share", "cells", "counts"]
+        names = ["key", "node", "size", "sketch", "chunk", "share", "cells", "counts"]
         for part in _parts(batches):
             sets = ShingleSets(part.column("_text"), n)
             np.add.at(counts, (sets.hashes >> np.uint64(HASH_BITS - SKETCH_BITS)).astype(np.int64), 1)
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(sets.nodes()), pa.array(sets.sizes),
+                                              pa.array(sets.sketches(), pa.binary()),
                                               *[pa.nulls(part.num_rows, t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary())]], names)
         used = np.flatnonzero(counts)
         chunks, first = np.unique(used // SKETCH_CHUNK, return_index=True)
         cells, some = (np.split(x, first[1:]) if len(used) else [] for x in ((used % SKETCH_CHUNK).astype(np.uint16), np.minimum(counts[used], 255).astype(np.uint8)))
         share = TaskContext.get().partitionId() // TASKS_ADDED
-        yield pa.RecordBatch.from_arrays([*[pa.nulls(len(chunks), pa.int64())] * 3, pa.array(chunks, pa.int32()), pa.array(np.full(len(chunks), share), pa.int32()),
+        yield pa.RecordBatch.from_arrays([*[pa.nulls(len(chunks), pa.int64())] * 3, pa.nulls(len(chunks), pa.binary()), pa.array(chunks, pa.int32()), pa.array(np.full(len(chunks), share), pa.int32()),
                                           *[pa.array([x.tobytes() for x in part], pa.binary()) for part in (cells, some)]], names)
 
-    return stored(docs.mapInArrow(run, "key long, node long, size long, chunk int, share int, cells binary, counts binary"), "shingle-profile")
+    return stored(docs.mapInArrow(run, "key long, node long, size long, sketch binary, chunk int, share int, cells binary, counts binary"), "shingle-profile")
 
 
 def _rarity(profile: DataFrame) -> np.ndarray:
@@ -163,8 +176,9 @@ def _lists(docs: DataFrame, n: int, percent: int, limit: int, rarity) -> DataFra
     """(list, node, span): inverted lists of heavy sets and the sure lists of light keys.
 
     Sets of a list can only be similar if their sizes are. Within its task a
-    list already shrinks to one row for each run of close sizes, from ``low``
-    to ``high``, and a list of its own for each link inside the run. A sure
+    long list already shrinks to one row for each run of close sizes, from
+    ``low`` to ``high``, and a list of its own for each link inside the run;
+    the side of these rows is ``SUMMARY``. A sure
     list of one side only links nothing: its sets share the subset, but are too
     large for that to suffice. ``span`` holds low, high, side and sure in one
     number, which saves much of what is shuffled; see ``_unpacked``.
@@ -174,29 +188,38 @@ def _lists(docs: DataFrame, n: int, percent: int, limit: int, rarity) -> DataFra
         keys = mix(keys) if sure else keys  # a sure list never has the number of another
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(nodes), pa.array(span)], ["list", "node", "span"])
 
-    def light_rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    def light_rows(held: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
         keys, nodes, sides = (np.concatenate([h[k] for h in held]) for k in range(3))
         order = np.lexsort((sides, nodes, keys))  # copies of a text have equal rows, of which one is enough
         keys, nodes, sides = keys[order], nodes[order], sides[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]) | (sides[1:] != sides[:-1])
         same = np.ones(int(new.sum()))
-        return rows(keys[new], nodes[new], same, same, True, sides[new])
+        return [rows(keys[new], nodes[new], same, same, True, sides[new])]
 
-    def heavy_rows(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    def heavy_rows(held: list[tuple[np.ndarray, ...]]) -> list[pa.RecordBatch]:
         keys, nodes, sizes = (np.concatenate([h[k] for h in held]) for k in range(3))
         order = np.lexsort((nodes, sizes, keys))
         keys, nodes, sizes = keys[order], nodes[order], sizes[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
+        keys, nodes, sizes = keys[new], nodes[new], sizes[new]
         head = np.ones(len(keys), bool)
         head[1:] = (keys[1:] != keys[:-1]) | (percent * sizes[1:] > 100 * sizes[:-1])
+        run = np.cumsum(head) - 1
+        long = (np.bincount(run) > SHORT_LIST)[run] if len(run) else head
+        single = rows(keys[~long], nodes[~long], sizes[~long], sizes[~long], False, np.zeros(int((~long).sum())))
+        keys, nodes, sizes, head = keys[long], nodes[long], sizes[long], head[long]
+        if not len(keys):
+            return [single]
         tail = np.append(head[1:], True)
         centre = nodes[head][np.cumsum(head) - 1]
         links = np.unique(np.stack([nodes, centre], 1)[nodes != centre], axis=0)
         pair = mix(links[:, 0].astype(np.uint64) * np.uint64(3) + mix(links[:, 1].astype(np.uint64)))
         one = np.ones(2 * len(links), np.int64)
         keys = np.concatenate([keys[head], pair, pair])
-        return rows(keys, np.concatenate([nodes[head], links[:, 0], links[:, 1]]), np.concatenate([sizes[head], one]),
-                    np.concatenate([sizes[tail], one]), False, np.zeros(len(keys)))
+        return [single, rows(keys, np.concatenate([nodes[head], links[:, 0], links[:, 1]]), np.concatenate([sizes[head], one]),
+                             np.concatenate([sizes[tail], one]), False, np.full(len(keys), SUMMARY))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = rarity.value
@@ -212,14 +235,14 @@ def _lists(docs: DataFrame, n: int, percent: int, limit: int, rarity) -> DataFra
             if limit:
                 light.append(_light_keys(sets, nodes, limit, percent))
             if sum(len(h[0]) for h in heavy) > HELD_POSTINGS:
-                yield heavy_rows(heavy)
+                yield from heavy_rows(heavy)
                 heavy = []
             if sum(len(h[0]) for h in light) > HELD_POSTINGS:
-                yield light_rows(light)
+                yield from light_rows(light)
                 light = []
         for held, make in ((heavy, heavy_rows), (light, light_rows)):
             if held:
-                yield make(held)
+                yield from make(held)
 
     return docs.mapInArrow(run, "list long, node long, span long")
 
@@ -232,6 +255,47 @@ def _unpacked(lists: DataFrame) -> DataFrame:
                                             bits(3, SIZE_BITS).alias("high"), bits(3 + SIZE_BITS, SIZE_BITS).alias("low"))
 
 
+def _linked_sets(lists: DataFrame, percent: int) -> DataFrame:
+    """(node, least, sure, pair): which sets the lists connect.
+
+    The sets of a short list come in pairs, any of which may be dropped if its own
+    two sets are not similar. Those of a longer one are tied to the first of their
+    run of close sizes, which keeps similar sets connected only as a whole.
+    """
+    same = Window.partitionBy("list", "sure")
+    by_size = same.orderBy("low", "node")
+    one_sided = F.col("sure") & (F.col("least_side") > 0) & (F.col("least_side") == F.col("most_side"))
+    shared = lists.withColumns({"n": F.count("*").over(same), "least_side": F.min("side").over(same), "most_side": F.max("side").over(same)}).where((F.col("n") > 1) & ~one_sided)
+    shared = shared.withColumn("pair", ~F.col("sure") & (F.col("n") <= SHORT_LIST) & (F.col("most_side") < SUMMARY))
+    reach = F.max("high").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    smaller = F.collect_list(F.when(F.col("pair"), F.struct("node", "high"))).over(by_size.rowsBetween(1 - SHORT_LIST, -1))
+    tied = shared.withColumns({"apart": reach.isNull() | (percent * F.col("low") > 100 * reach), "smaller": smaller})
+    centre = F.last(F.when(F.col("apart"), F.col("node")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
+    close = F.transform(F.filter("smaller", lambda s: percent * F.col("low") <= 100 * s["high"]), lambda s: s["node"])
+    found = tied.withColumn("centre", centre).select("node", F.explode(F.when(F.col("pair"), close).otherwise(F.array("centre"))).alias("least"), "sure", "pair")
+    return found.where("node != least").distinct()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many shingles are in only one of two sets, by their sketches."""
+    x, y = sorted((np.frombuffer(s, np.uint8).astype(np.int64) for s in (a, b)), key=len)
+    return int(np.abs(y.reshape(-1, len(x)).sum(0) - x).sum()) if len(x) else 0
+
+
+def _maybe_similar(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs (node, least) whose sketches differ by no more than those of two similar sets may."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [least_difference(a, b) for a, b in zip(batch["sketch"].to_pylist(), batch["other"].to_pylist())]
+            near = (100 + percent) * np.array(apart, np.int64) <= (100 - percent) * batch["sizes"].to_numpy()
+            yield batch.select(["node", "least"]).filter(pa.array(near))
+
+    one = heads.select("node", "sketch", "size")
+    two = heads.select(F.col("node").alias("least"), F.col("sketch").alias("other"), F.col("size").alias("other_size"))
+    both = pairs.join(one, "node").join(two, "least").select("node", "least", "sketch", "other", (F.col("size") + F.col("other_size")).alias("sizes"))
+    return both.mapInArrow(run, "node long, least long")
+
+
 def overlaps(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     """Intersection size of every two of ``count`` sets, by scanning the inverted list of every shared shingle."""
     order = np.argsort(hashes, kind="stable")
@@ -334,19 +398,14 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
     small = known.where((F.col("size") > 0) & (F.col("size") <= 2 * LARGEST_LIGHT)).groupBy("size").count().collect()
     limit = light_boundary({r["size"]: r["count"] for r in small}, percent)
     lists = _unpacked(_lists(docs.where("_text is not null"), n, percent, limit, spark.sparkContext.broadcast(_rarity(profile))))
-    same = Window.partitionBy("list", "sure")
-    by_size = same.orderBy("low", "node")
-    reach = F.max("high").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
-    apart = reach.isNull() | (percent * F.col("low") > 100 * reach)
-    centred = lists.withColumns({"apart": apart, "one_sided": F.col("sure") & (F.max("side").over(same) > 0) & (F.min("side").over(same) == F.max("side").over(same))})
-    centre = F.last(F.when(F.col("apart"), F.col("node")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
-    stars = stored(centred.withColumn("least", centre).where("node != least and not one_sided").select("node", "least", "sure").distinct(), "shared-lists")
+    linked = stored(_linked_sets(lists, percent), "shared-lists")
 
-    clusters = components(stars.where("not sure").select(F.col("node").alias("a"), F.col("least").alias("b")), "loose-clusters")
-    sized = known.where("size > 0")
-    heads = sized.groupBy("node").agg(F.min("key").alias("key"), F.max("size").alias("size"))
+    heads = known.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.max("size").alias("size"))
+    sketches = profile.where("size > 0").groupBy("node").agg(F.first("sketch").alias("sketch"), F.max("size").alias("size"))
+    loose = linked.where("not sure and not pair").select("node", "least").union(_maybe_similar(linked.where("pair"), sketches, percent))
+    clusters = components(loose.toDF("a", "b"), "loose-clusters")
     members = stored(heads.join(clusters.select("node", F.col("root").alias("cluster")), "node"), "cluster-members")
-    sure = stars.where("sure").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    sure = linked.where("sure").select(F.col("node").alias("a"), F.col("least").alias("b"))
     groups = components(_verified(docs, members, n, percent).union(sure), "similar-groups")
 
     roots = stored(heads.join(groups, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root")), "group-roots")
