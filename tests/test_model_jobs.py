@@ -54,6 +54,21 @@ def test_four_document_tfidf_and_naive_bayes(spark):
         assert abs(probs[doc] - want) < 1e-6
 
 
+def test_terms_are_counted_and_weighted_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(1, "good film good film"), (2, "bad film"), (3, "a"), (4, None)], "doc_id long, text string").withColumn("tokens", F.split("text", " "))
+    counts = features.ngram_counts(docs)
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, "film", 2), (1, "film good", 1), (1, "good", 2), (1, "good film", 2),
+                                                          (2, "bad", 1), (2, "bad film", 1), (2, "film", 1)]
+    vocab = features.build_vocabulary(counts, 4, min_df=1, max_df=1.0)
+    lists = features.weight_lists(docs, vocab)
+    got = {(r.doc_id, r.term_id): r.weight for r in features.weight_rows(lists, "doc_id").collect()}
+    want = {(r.doc_id, r.term_id): r.weight for r in features.tfidf(counts, vocab).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-12) for k in want)
+    assert {r.doc_id: r.features.numNonzeros() for r in features.list_vectors(lists, 6, "doc_id").collect()} == {1: 4, 2: 3, 3: 0, 4: 0}
+    for table in (counts, lists):
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tfidf_rows_have_unit_norm(spark, odd):
     w = jobs.tfidf_vectors(spark, odd)
     norms = w.groupBy("doc_id").agg(F.sum(F.col("weight") ** 2).alias("n")).collect()

@@ -1,16 +1,20 @@
 """Features: n-gram counts, the TF-IDF vocabulary and weights, pooled word vectors.
 
-Token lists are hash-partitioned by document once; counting by (document, term)
-and normalising per document reuse that partitioning without another shuffle.
+Terms are counted and weighted where their document lies, without a shuffle.
 The vocabulary is capped by ``max_features``, so it is always broadcast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +24,10 @@ from textlens.storage import checkpointed, collect_bounded
 
 # Word vectors broadcast to every task take at most this much memory.
 BROADCAST_VECTOR_BYTES = 128 << 20
+# Documents whose terms are counted at a time.
+COUNTED_ROWS = 1_000
+# ``build_vocabulary`` keeps far fewer terms than this.
+VOCABULARY_LIMIT = 1_000_000
 
 
 def terms(tokens: str = "tokens", min_length: int = 2, pairs: bool = True) -> "F.Column":
@@ -34,12 +42,23 @@ def terms(tokens: str = "tokens", min_length: int = 2, pairs: bool = True) -> "F
 
 
 def ngram_counts(docs: DataFrame, key: str = "doc_id", keep: tuple[str, ...] = (), pairs: bool = True) -> DataFrame:
-    """One row per (key, term) occurring in the row's tokens, with ``tf``."""
-    # Token lists are much smaller than their n-grams, so they are dealt out by key
-    # before they are expanded; counting then needs no shuffle of its own. The kept
-    # columns depend on the key alone, so grouping on them too changes nothing.
-    return (elements(docs.select(key, *keep, "tokens").repartition(F.col(key)), terms(pairs=pairs), "term", key, *keep)
-            .groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("tf")))
+    """One row per (key, term) occurring in the row's tokens, with ``tf``; ``key`` tells the rows apart.
+
+    A document lies in one row, so its terms are counted there and never shuffled or spilled.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, COUNTED_ROWS):
+                part = batch.slice(low, COUNTED_ROWS)
+                found = part["terms"].flatten().dictionary_encode()
+                size = max(len(found.dictionary), 1)
+                cell, tf = np.unique(pc.list_parent_indices(part["terms"]).to_numpy().astype(np.int64) * size + found.indices.to_numpy(), return_counts=True)
+                row, term = np.divmod(cell, size)
+                yield pa.RecordBatch.from_arrays([*[c.take(pa.array(row)) for c in part.columns[:-1]], found.dictionary.take(pa.array(term)), pa.array(tf, pa.int64())],
+                                                 [key, *keep, "term", "tf"])
+
+    rows = docs.select(key, *keep, terms(pairs=pairs).alias("terms"))
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[:-1], T.StructField("term", T.StringType()), T.StructField("tf", T.LongType())]))
 
 
 def build_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 5, max_df: float = 0.95,
@@ -73,6 +92,48 @@ def tfidf(counts: DataFrame, vocab: DataFrame, key: str = "doc_id", keep: tuple[
     return raw.select(key, *keep, "term_id", (F.col("raw") / norm).alias("weight"))
 
 
+def weight_lists(docs: DataFrame, vocab: DataFrame, key: str = "doc_id", keep: tuple[str, ...] = (),
+                 pairs: bool = True) -> DataFrame:
+    """key, ``keep`` columns, ``term_ids`` and ``weights``: the rows of ``tfidf`` as two lists per document.
+
+    Each document's terms are looked up where it lies, so neither its n-grams nor
+    its weights are shuffled. Documents without any known term have empty lists.
+    """
+    known = sorted(collect_bounded(vocab.select("term", "term_id", "idf"), VOCABULARY_LIMIT, "vocabulary"))
+    model = docs.sparkSession.sparkContext.broadcast(
+        ([r["term"] for r in known], np.array([r["term_id"] for r in known], np.int64), np.array([r["idf"] for r in known], float)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, ids, idf = model.value
+        names = pa.array(names, pa.string())
+        by_id = np.zeros(ids.max(initial=-1) + 1)
+        by_id[ids] = idf
+        for batch in batches:
+            found = batch["terms"]
+            place = pc.index_in(found.flatten(), names)
+            hit = place.is_valid().to_numpy(zero_copy_only=False)
+            row = pc.list_parent_indices(found).to_numpy()[hit]
+            cell, tf = np.unique(row * len(by_id) + ids[place.drop_null().to_numpy()], return_counts=True)
+            row, term = np.divmod(cell, max(len(by_id), 1))
+            raw = (1.0 + np.log(tf)) * by_id[term]
+            norm = np.sqrt(np.bincount(row, raw * raw, batch.num_rows))
+            first = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.ListArray.from_arrays(first, pa.array(term, pa.int32())),
+                 pa.ListArray.from_arrays(first, pa.array(raw / norm[row], pa.float64()))], [key, *keep, "term_ids", "weights"])
+
+    rows = docs.select(key, *keep, terms(pairs=pairs).alias("terms"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("term_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("weights", T.ArrayType(T.DoubleType()))])
+    return rows.mapInArrow(run, schema)
+
+
+def weight_rows(lists: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` columns, term_id, weight: one row per entry of ``weight_lists``."""
+    entry = F.explode(F.arrays_zip("term_ids", "weights")).alias("e")
+    return lists.select(*keep, entry).select(*keep, F.col("e.term_ids").alias("term_id"), F.col("e.weights").alias("weight"))
+
+
 _VECTOR_JSON = T.StructType([T.StructField("v", VectorUDT())])
 
 
@@ -87,10 +148,18 @@ def sparse_vectors(weights: DataFrame, docs: DataFrame, size: int, key: str = "d
                .agg(F.array_sort(F.collect_list(F.struct("term_id", "weight"))).alias("e")))
     joined = docs.select(key, *keep).join(entries, key, "left")
     e = F.coalesce(F.col("e"), F.array().cast("array<struct<term_id:int,weight:double>>"))
+    return joined.select(key, *keep, _sparse_vector(F.transform(e, lambda x: x["term_id"]), F.transform(e, lambda x: x["weight"]), size))
+
+
+def list_vectors(lists: DataFrame, size: int, *keep: str) -> DataFrame:
+    """``keep`` columns and ``features``, the sparse ML vector of each row of ``weight_lists``."""
+    return lists.select(*keep, _sparse_vector(F.col("term_ids"), F.col("weights"), size))
+
+
+def _sparse_vector(indices: Column, values: Column, size: int) -> Column:
     vec = F.struct(F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"),
-                            F.transform(e, lambda x: x["term_id"]).alias("indices"),
-                            F.transform(e, lambda x: x["weight"]).alias("values")).alias("v"))
-    return joined.select(key, *keep, F.from_json(F.to_json(vec), _VECTOR_JSON)["v"].alias("features"))
+                            indices.alias("indices"), values.alias("values")).alias("v"))
+    return F.from_json(F.to_json(vec), _VECTOR_JSON)["v"].alias("features")
 
 
 def document_vectors(docs: DataFrame, vectors: DataFrame, dim: int, key: str = "doc_id",
