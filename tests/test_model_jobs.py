@@ -116,3 +116,11 @@ def test_pooling_is_the_same_with_vectors_dealt_out_by_word(spark, monkeypatch,
     got = {r.doc_id: r.features for r in features.document_vectors(docs, vecs, 2).collect()}
     want = {1: [0.5, 1.0], 2: [2 / 3, 2 / 3], 3: [2.0, 1.5], 4: [0.0, 0.0], 5: [0.0, 0.0]}
     assert got == {k: pytest.approx(v) for k, v in want.items()}
+
+
+def test_vectors_are_pooled_without_a_shuffle(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "zz"]), (2, None)], "doc_id long, tokens array<string>")
+    vecs = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 2.0])], "word string, vec array<float>")
+    pooled = features.document_vectors(docs, vecs, 2)
+    assert {r.doc_id: r.features for r in pooled.collect()} == {1: [0.5, 1.0], 2: [0.0, 0.0]}
+    assert "Exchange" not in pooled._jdf.queryExecution().executedPlan().toString()
