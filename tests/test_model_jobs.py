@@ -124,3 +124,17 @@ def test_vectors_are_pooled_without_a_shuffle(spark):
     pooled = features.document_vectors(docs, vecs, 2)
     assert {r.doc_id: r.features for r in pooled.collect()} == {1: [0.5, 1.0], 2: [0.0, 0.0]}
     assert "Exchange" not in pooled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vocabulary_and_margins_come_from_token_lists(spark):
+    docs = spark.createDataFrame([(1, "good film good film"), (2, "bad film"), (3, "a"), (4, None)], "doc_id long, text string").withColumn("tokens", F.split("text", " "))
+    docs = docs.union(docs.select(F.col("doc_id") + 10, "text", "tokens")).union(docs.select(F.col("doc_id") + 20, "text", "tokens")).cache()
+    vocab = features.fit_vocabulary(docs.union(docs), 24)
+    want = features.build_vocabulary(features.ngram_counts(docs.union(docs)), 24)
+    assert sorted(vocab.collect()) == sorted(want.collect()) and vocab.count() == 6
+    model = vocab.withColumns({"coef": F.col("term_id") - 2.5, "intercept": F.lit(0.25)})
+    lists = features.weight_lists(docs, vocab)
+    found = scoring.list_margins(lists, model, "doc_id")
+    slow = scoring.margins(features.weight_rows(lists, "doc_id"), model, docs)
+    assert {r.doc_id: r.margin for r in found.collect()} == {r.doc_id: pytest.approx(r.margin) for r in slow.collect()}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
