@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +103,18 @@ def test_lemmas_inside_token_lists(spark):
     got = {r.id: r.tokens for r in docs.select("id", F.transform("tokens", dicts.lemma).alias("tokens")).collect()}
     assert dict(zip(tokens, got[1])) == {t: plain_lemma(t, set(lexicon), exceptions) for t in tokens}
     assert got[2] == [] and got[3] == ["sss", "films", "film", None] and got[4] is None
+    look_up = dicts.look_up()  # the same for one word at a time
+    assert {t: look_up(t) for t in tokens} == dict(zip(tokens, got[1]))
+    assert [look_up(t) for t in ("s" * 10_000, "films", "film" + "s" * 5_000)] == ["sss", "films", "film"]
+
+
+def test_words_are_replaced_once_for_each_distinct_word():
+    asked = []
+
+    def replaced(word):
+        asked.append(word)
+        return {"cannot": ["can", "not"], "a": []}.get(word, [word])
+
+    lists = pa.array([["x"], ["a", "cannot", "a", "b"], None, [], ["b", "cannot"]]).slice(1)
+    assert T.replace_words(lists, replaced).to_pylist() == [["can", "not", "b"], [], [], ["b", "can", "not"]]
+    assert sorted(asked) == ["a", "b", "cannot"]

@@ -10,13 +10,15 @@ candidates.
 
 Dictionaries are small and corpora are not, so the rule is worked out for the
 words that the dictionaries can produce, once, and texts only look lemmas up
-inside their own token arrays: no token leaves its row.
+where they lie: no token leaves its row.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ NOUN_SUFFIX_RULES = [
 
 # Entries that a dictionary may have to travel with the plan; a full English one has about a tenth.
 DICTIONARY_LIMIT = 5_000_000
+# Endings that take more than two rounds of rewrites.
+LONG_TAIL = re.compile("s(e?s){2}$")
 
 
 def _rewrites_sql(form: str) -> str:
@@ -115,11 +119,31 @@ class Lemmatizer:
         regular = lemmatize_tokens(two, lexicon, none).where("token != lemma")
         self.irregular = _small_maps(irregular, "exception forms")
         self.regular = _small_maps(regular, "lemma endings")
+        self.spark = lexicon.sparkSession
+
+    def look_up(self) -> Callable[[str], str]:
+        """The same lemmas as a function of one word, for tasks that meet each distinct word once."""
+        tables = self.spark.sparkContext.broadcast([{t: w for m in maps for t, w in m.items()} for maps in (self.irregular, self.regular)])
+        longest_tail = self.longest_tail
+
+        def lemma(token: str) -> str:
+            irregular, regular = tables.value
+            found = irregular.get(token, regular.get(token))
+            if found is not None or not LONG_TAIL.search(token):
+                return token if found is None else found
+            plain = token.rstrip("s")
+            at = plain + "s" * min(len(token) - len(plain), 3 + longest_tail)
+            while found is None and at.endswith("s"):
+                at = at[:-2] if at.endswith("ses") else at[:-1]
+                found = regular.get(at)
+            return token if found is None else found
+
+        return lemma
 
     def lemma(self, token: Column) -> Column:
         """The lemma of ``token``; null for null."""
         known = F.when(token.endswith("s") | token.endswith("men"), F.coalesce(
-            _look_up(self.regular, token), F.when(token.rlike("s(e?s){2}$"), self._shortened(token))))
+            _look_up(self.regular, token), F.when(token.rlike(LONG_TAIL.pattern), self._shortened(token))))
         return F.coalesce(_look_up(self.irregular, token), known, token)
 
     def _shortened(self, token: Column) -> Column:

@@ -48,7 +48,7 @@ def tokenize_reviews(df: DataFrame, stop: list[str], key: str = "doc_id",
 
 def lemma_tokens(text: Column | str, stop: list[str], dicts: Dictionaries, tags: bool = False, links: bool = False) -> Column:
     """The lemmatised tokens of a text, for use in any projection."""
-    return F.transform(tokenize(clean_text(text, tags, links), stop), dicts.lemmatizer.lemma)
+    return tokenize(clean_text(text, tags, links), stop, final=dicts.lemmatizer.look_up())
 
 
 def lemma_counts(df: DataFrame, dicts: Dictionaries, by: tuple[str, ...] = ()) -> DataFrame:
@@ -60,6 +60,5 @@ def lemma_counts(df: DataFrame, dicts: Dictionaries, by: tuple[str, ...] = ()) -
 def preprocess(df: DataFrame, dicts: Dictionaries, key: str = "doc_id", text_col: str = "text",
                keep: tuple[str, ...] = ()) -> DataFrame:
     """key, ``keep`` columns, ``clean_text`` and lemmatised ``tokens``: one projection of ``df``."""
-    plain = tokenize_reviews(df, stop_list(dicts.stop), key, text_col, keep)
-    out = plain.withColumn("tokens", F.transform("tokens", dicts.lemmatizer.lemma))
+    out = spread(df, key).select(key, *keep, lemma_tokens(text_col, stop_list(dicts.stop), dicts).alias("tokens"))
     return out.select(key, *keep, F.array_join("tokens", " ").alias("clean_text"), "tokens")
