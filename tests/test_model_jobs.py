@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from textlens.operators import features, naive_bayes, scoring
+from textlens.operators import features, linear, naive_bayes, scoring
 from textlens.plans import model_jobs as jobs
 from textlens.plans import model_sql as sql
 
@@ -138,3 +141,21 @@ def test_vocabulary_and_margins_come_from_token_lists(spark):
     slow = scoring.margins(features.weight_rows(lists, "doc_id"), model, docs)
     assert {r.doc_id: r.margin for r in found.collect()} == {r.doc_id: pytest.approx(r.margin) for r in slow.collect()}
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_are_found_as_numbers():
+    tokens = pa.array([["x"], ["aa", "bb", "b", "aa"], None, ["zz", "cc", "aa", "bb"]]).slice(1)
+    words = ["aa bb", "aa", "bb aa", "never seen", "cc"]
+    for pairs, want in ((True, [(0, "aa"), (0, "aa"), (0, "aa bb"), (0, "bb aa"), (2, "aa"), (2, "aa bb"), (2, "cc")]),
+                        (False, [(0, "aa"), (0, "aa"), (2, "aa"), (2, "cc")])):
+        row, place = features._Terms(words, pairs).find(tokens)
+        assert sorted((int(r), words[p]) for r, p in zip(row, place)) == want
+    assert [len(x) for x in features._Terms([], True).find(tokens)] == [0, 0]
+
+
+def test_margins_of_sparse_and_dense_vectors(spark):
+    rows = [(1, Vectors.sparse(3, [0, 2], [1.0, 2.0])), (1, Vectors.dense([1.0, 0.0, 2.0])), (2, Vectors.sparse(3, [], []))]
+    docs = spark.createDataFrame(rows, ["doc_id", "features"])
+    fitted = [(np.array([1.0, 5.0, 3.0]), 0.5), (np.array([0.0, 0.0, -1.0]), 0.0)]
+    got = sorted((r.doc_id, tuple(r.margins)) for r in linear.margins(docs, fitted, "doc_id").collect())
+    assert got == [(1, (7.5, -2.0)), (1, (7.5, -2.0)), (2, (0.5, 0.0))]  # rows with the same id stay apart
