@@ -1,8 +1,10 @@
 """The FM-index and whole results against plain searches."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from textlens.llm import decontamination as d
@@ -66,3 +68,22 @@ def test_spans_cut_the_passage(spark):
     found = d.find_benchmark_text(docs, spark.createDataFrame([(1, passage)], "item_id long, text string"))
     out = docs.join(found, "doc_id").select("doc_id", d.cut_spans(F.col("text"), F.col("spans")).alias("t")).orderBy("doc_id").collect()
     assert [r.t for r in out] == ["é😀 start, \n! end", "\n", "clean"]
+
+
+def test_memory_of_a_shard_is_bounded():
+    rng = np.random.default_rng(3)
+    symbols = rng.integers(0, 5000, 300_000)
+    symbols[-1] = 0
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 5000, 500)) for _ in range(1200)]
+    shard = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["key", "_text"])
+    tracemalloc.start()
+    try:
+        index = d.FMIndex(symbols)
+        assert tracemalloc.get_traced_memory()[0] < 10 * index.size
+        del index
+        tracemalloc.reset_peak()
+        found = d._located_words(shard)
+        assert tracemalloc.get_traced_memory()[1] < 12 * shard.nbytes
+    finally:
+        tracemalloc.stop()
+    assert found[3].tolist() == [500] * len(texts) and texts[7][found[1][3501]:found[2][3501]] == texts[7].split()[1]

@@ -20,50 +20,72 @@ from pyspark.sql import functions as F
 from textlens.llm.wordgrid import WORD_BYTES, Texts, Words, slices
 
 SHARD_BYTES = 8 << 20
+WORD_SLICE_BYTES = 1 << 18  # words are found in so much text at a time, which takes some fifty times its size
 BLOCK_CHARS = 32 << 20
 SAMPLE_EVERY = 8
 
 
+class Bits:
+    """Bits of a sequence, 64 to a word, and how many are set before any place: a fifth of a byte for each bit."""
+
+    def __init__(self, bits: np.ndarray):
+        packed = np.packbits(bits, bitorder="little")
+        self.words = np.zeros(len(bits) // 64 + 1, np.uint64)
+        self.words.view(np.uint8)[:len(packed)] = packed
+        ones = np.cumsum(np.bitwise_count(self.words), dtype=np.int32)
+        self.before = np.concatenate([np.zeros(1, np.int32), ones[:-1]])
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        return (self.words[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64)
+
+    def rank(self, at: np.ndarray) -> np.ndarray:
+        """Set bits before each place."""
+        below = (np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)
+        return self.before[at >> 6] + np.bitwise_count(self.words[at >> 6] & below).astype(np.int64)
+
+
 class FMIndex:
-    """FM-index of a sequence of symbols from 1 up; 0 ends each run, and no match crosses it."""
+    """FM-index of a sequence of symbols from 1 up; 0 ends each run, and no match crosses it.
+
+    A shard has over a million symbols and each executor several tasks, so all
+    that has an entry for every symbol is packed or as narrow as it can be.
+    """
 
     def __init__(self, symbols: np.ndarray):
         n = len(symbols)
         self.ends = int((symbols == 0).sum())
         order = self._suffixes(symbols)
-        before = np.append(symbols[-1:], symbols[:-1])
-        transform = before[order]
+        transform = symbols[order - 1].astype(np.int32)
         counts = np.bincount(symbols, minlength=2)
         self.first = np.cumsum(counts) - counts
-        self.bits, self.ones, self.zeros = [], [], []
+        self.bits, self.zeros = [], []
         level = transform
         for shift in range(max(int(symbols.max()).bit_length(), 1) - 1, -1, -1):
             bit = (level >> shift & 1).astype(bool)
-            self.bits.append(bit)
-            self.ones.append(np.concatenate([[0], np.cumsum(bit, dtype=np.int32)]))
+            self.bits.append(Bits(bit))
             self.zeros.append(n - int(bit.sum()))
             level = np.concatenate([level[~bit], level[bit]])
         self.base = self._descend(np.arange(len(counts)), np.zeros(len(counts), np.int64))
         kept = (order % SAMPLE_EVERY == 0) | (transform == 0)  # a walk never needs to cross the start of a run
-        self.sampled = kept
+        self.sampled = Bits(kept)
         self.position = order[kept]
-        self.sample_rank = np.cumsum(kept) - 1
         self.size = n
 
     def _suffixes(self, symbols: np.ndarray) -> np.ndarray:
         """Suffix array by doubling; every run end counts as a symbol of its own, so repeats end with their run."""
         n = len(symbols)
-        rank = symbols.astype(np.int64) + self.ends
+        rank = symbols.astype(np.int32) + np.int32(self.ends)
         rank[symbols == 0] = np.arange(self.ends)
         width = 1
         while True:
-            ahead = np.zeros(n, np.int64)
-            ahead[:-width] = rank[width:] + 1
-            key = rank * (max(n, int(rank.max())) + 2) + ahead
-            order = np.argsort(key, kind="stable")
-            sorted_key = key[order]
-            fresh = np.concatenate([[0], np.cumsum(sorted_key[1:] != sorted_key[:-1])])
-            rank = np.empty(n, np.int64)
+            key = rank.astype(np.int64)
+            key *= max(n, int(rank.max())) + 2
+            key[:-width] += rank[width:]
+            key[:-width] += 1
+            order = np.argsort(key, kind="stable").astype(np.int32)
+            key = key[order]
+            fresh = np.zeros(n, np.int32)
+            np.cumsum(key[1:] != key[:-1], out=fresh[1:])
             rank[order] = fresh
             width *= 2
             if fresh[-1] == n - 1 or width >= n:
@@ -71,9 +93,9 @@ class FMIndex:
 
     def _descend(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Follow each symbol's bits down the wavelet matrix from place ``at``."""
-        for k, (ones, zeros) in enumerate(zip(self.ones, self.zeros)):
-            bit = symbol >> (len(self.ones) - 1 - k) & 1
-            rank = ones[at]
+        for k, (bits, zeros) in enumerate(zip(self.bits, self.zeros)):
+            bit = symbol >> (len(self.bits) - 1 - k) & 1
+            rank = bits.rank(at)
             at = np.where(bit, zeros + rank, at - rank)
         return at
 
@@ -101,14 +123,14 @@ class FMIndex:
         rows, out = rows.copy(), np.zeros(len(rows), np.int64)
         open_ = np.arange(len(rows))
         while len(open_):
-            done = self.sampled[rows[open_]]
-            out[open_[done]] += self.position[self.sample_rank[rows[open_[done]]]]
+            done = self.sampled[rows[open_]] == 1
+            out[open_[done]] += self.position[self.sampled.rank(rows[open_[done]])]
             open_ = open_[~done]
             at, symbol = rows[open_], np.zeros(len(open_), np.int64)
-            for bits, ones, zeros in zip(self.bits, self.ones, self.zeros):
-                bit = bits[at]
+            for bits, zeros in zip(self.bits, self.zeros):
+                bit, rank = bits[at], bits.rank(at)
                 symbol = symbol * 2 + bit
-                at = np.where(bit, zeros + ones[at], at - ones[at])
+                at = np.where(bit, zeros + rank, at - rank)
             rows[open_] = self.first[symbol] + at - self.base[symbol]
             out[open_] += 1
         return out
@@ -144,7 +166,7 @@ def _match(hashes: np.ndarray, row: np.ndarray, phrases: Phrases) -> tuple[np.nd
     hit, pairs = np.zeros(len(hashes), bool), set()
     if not len(phrases.windows) or not len(hashes):
         return hit, pairs
-    ids = np.minimum(np.searchsorted(phrases.vocabulary, hashes), len(phrases.vocabulary) - 1)
+    ids = np.minimum(np.searchsorted(phrases.vocabulary, hashes), len(phrases.vocabulary) - 1).astype(np.int32)
     known = phrases.vocabulary[ids] == hashes
     edge = np.ones(len(hashes), bool)
     edge[1:] = (known[1:] != known[:-1]) | (row[1:] != row[:-1])
@@ -156,10 +178,11 @@ def _match(hashes: np.ndarray, row: np.ndarray, phrases: Phrases) -> tuple[np.nd
         return hit, pairs
     gap = np.arange(len(begin))
     start = np.cumsum(size) - size + gap  # runs in the indexed sequence, one end sign after each
-    place = np.arange(size.sum()) + np.repeat(gap, size)
-    source = np.arange(size.sum()) - np.repeat(start - gap, size) + np.repeat(begin, size)
-    symbols, word = np.zeros(size.sum() + len(begin), np.int64), np.zeros(size.sum() + len(begin), np.int64)
-    symbols[place], word[place] = ids[source] + 1, source
+    shift = np.repeat((begin - start).astype(np.int32), size + 1)  # from a place there to the word here
+    word = np.arange(len(shift), dtype=np.int32) + shift
+    symbols = ids[np.minimum(word, len(ids) - 1)] + np.int32(1)
+    symbols[start + size] = 0
+    del ids, known, edge, shift
     index = FMIndex(symbols)
     low, high = index.search(phrases.windows, phrases.lengths)
     found = np.repeat(np.arange(len(low)), high - low)
@@ -168,10 +191,23 @@ def _match(hashes: np.ndarray, row: np.ndarray, phrases: Phrases) -> tuple[np.nd
     cover = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(cover, at, 1)
     np.add.at(cover, at + phrases.lengths[found], -1)
-    both = np.unique(row[at] * len(phrases.items) + phrases.item[found])
+    both = np.unique(row[at].astype(np.int64) * len(phrases.items) + phrases.item[found])
     return np.cumsum(cover[:-1]) > 0, {(int(b) // len(phrases.items), int(b) % len(phrases.items)) for b in both}
 
 
+def _located_words(shard: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Hash, start and end of every word, in bytes from where its text begins, and the number of words of each text."""
+    hashes, starts, ends, counts = [], [], [], []
+    for part in slices(shard, "_text", WORD_SLICE_BYTES):
+        words = Words(Texts(part.column("_text")), WORD_BYTES)
+        begin = words.texts.offsets[words.row]
+        hashes.append(words.hash)
+        starts.append((words.start - begin).astype(np.int32))
+        ends.append((words.end - begin).astype(np.int32))
+        counts.append(words.counts)
+    return tuple(np.concatenate(x) for x in (hashes, starts, ends, counts))
+
+
 def _blocks(benchmark: DataFrame, item: str, text: str, window: int, block_chars: int) -> list:
     """The benchmark as broadcast blocks of a bounded size; the driver holds one block at a time."""
     rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text")).where("text is not null")
@@ -201,10 +237,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in slices(batch, "_text", SHARD_BYTES):
-                parts = [Words(Texts(p.column("_text")), WORD_BYTES) for p in slices(shard, "_text")]
-                bases = np.cumsum([0] + [len(p.texts) for p in parts])
-                row = np.concatenate([p.row + b for p, b in zip(parts, bases)])
-                hashes = np.concatenate([p.hash for p in parts])
+                hashes, start, end, counts = _located_words(shard)
+                row = np.repeat(np.arange(shard.num_rows, dtype=np.int32), counts)
                 hit, items = np.zeros(len(hashes), bool), [set() for _ in range(shard.num_rows)]
                 for block in blocks:
                     more, pairs = _match(hashes, row, block.value)
@@ -218,17 +252,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
                     both = new_row[hit[new_row] & hit[new_row - 1]]
                     begins = np.sort(np.concatenate([np.flatnonzero(edge == 1), both]))
                     ends = np.sort(np.concatenate([np.flatnonzero(edge == -1), both]))
-                    first = np.cumsum([0] + [len(p) for p in parts])
-                    chars: dict[int, np.ndarray] = {}
+                    texts, last = Texts(shard.column("_text")), -1
                     for a, b in zip(begins, ends):
-                        k = int(np.searchsorted(first, a, side="right")) - 1
-                        p = parts[k]
-                        if k not in chars:
-                            chars[k] = np.concatenate([[0], np.cumsum((p.texts.data & 0xC0) != 0x80)])
-                        base = chars[k][p.texts.offsets[p.row[a - first[k]]]]
-                        spans[row[a]].append((int(chars[k][p.start[a - first[k]]] - base), int(chars[k][p.end[b - 1 - first[k]]] - base)))
+                        if row[a] != last:
+                            last = row[a]
+                            chars = np.concatenate([[0], np.cumsum((texts.data[texts.offsets[last]:texts.offsets[last + 1]] & 0xC0) != 0x80)])
+                        spans[last].append((int(chars[start[a]]), int(chars[end[b - 1]])))
                 yield pa.RecordBatch.from_arrays([
-                    shard.column(0), pa.array(np.concatenate([p.counts for p in parts])),
+                    shard.column(0), pa.array(counts),
                     pa.array(np.bincount(row[hit], minlength=shard.num_rows)),
                     pa.array([sorted(x for x in i if x is not None) for i in items], pa.list_(pa.string())),
                     pa.array([[{"start": a, "end": b} for a, b in s] for s in spans], span_type)],
