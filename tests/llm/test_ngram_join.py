@@ -81,6 +81,24 @@ def test_sketches_tell_chance_neighbours_apart(spark):
     assert sorted(tuple(r) for r in nj._maybe_similar(pairs, table, 75).collect()) == [(1, 0), (4, 3), (7, 6)]
 
 
+def test_long_lists_connect_only_sets_that_may_be_similar(spark):
+    rng = np.random.default_rng(6)
+    base = [f"b{i}" for i in range(400)]
+    texts = [" ".join(["shared passage of a few words", *(f"w{i}" for i in rng.integers(0, 5000, 300))]) for _ in range(30)]
+    texts += [" ".join(base[:k] + [f"n{k}"] + base[k + 1:]) for k in range(0, 400, 40)]
+    sets = nj.ShingleSets(pa.array(texts), 5)
+    heads = spark.createDataFrame([(i, bytearray(s), int(n)) for i, (s, n) in enumerate(zip(sets.sketches(), sets.sizes))], "node long, sketch binary, size long")
+    # two lists of all sets, which are one to compare
+    rows = [(k, i, False, int(n), int(n), 0) for k in (1, 2) for i, n in enumerate(sets.sizes)]
+    lists = spark.createDataFrame(rows, "list long, node long, sure boolean, low long, high long, side long")
+    linked = nj._linked_sets(lists, 75)
+    assert linked.count() == 40 and {r.kind for r in linked.collect()} == {"member"}
+    found = nj._alike(linked.selectExpr("node", "least as list"), heads, 75).collect()
+    groups = {r.node for r in components(spark.createDataFrame(found).toDF("a", "b")).collect()}
+    assert groups == set(range(30, 40)) and len(found) == 9
+    assert nj.sketch_groups([b"", b"\1" * 64], np.array([9, 64]), 75).tolist() == [0, 0]
+
+
 def test_overlaps_and_components(spark):
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 60, 40)) for _ in range(50)]

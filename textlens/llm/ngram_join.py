@@ -41,6 +41,7 @@ DENSE_LIST = 24
 WANTED_BITS = 26
 SIZE_BITS = 30  # set sizes below a billion
 SHORT_LIST = 16  # up to this many sets in a list are compared in pairs
+LONG_LIST = 1 << 12  # up to this many are compared in one group
 LEAST_CELLS = 64  # of a set's sketch
 SUMMARY = 3  # side of a row that stands for several sets
 
@@ -256,24 +257,32 @@ def _unpacked(lists: DataFrame) -> DataFrame:
 
 
 def _linked_sets(lists: DataFrame, percent: int) -> DataFrame:
-    """(node, least, sure, pair): which sets the lists connect.
-
-    The sets of a short list come in pairs, any of which may be dropped if its own
-    two sets are not similar. Those of a longer one are tied to the first of their
-    run of close sizes, which keeps similar sets connected only as a whole.
+    """(node, least, kind): which sets the lists connect.
+
+    The sets of a short list come as a ``pair``, which may be dropped if its own two
+    sets are not similar. Those of a longer one are each a ``member`` of the list
+    that ``least`` names; lists of the same sets have one name. In the longest, and
+    where a row stands for several sets, all are ``tied`` to the first of their run
+    of close sizes, which keeps similar sets connected only as a whole. A ``sure``
+    link needs no check.
     """
     same = Window.partitionBy("list", "sure")
     by_size = same.orderBy("low", "node")
     one_sided = F.col("sure") & (F.col("least_side") > 0) & (F.col("least_side") == F.col("most_side"))
     shared = lists.withColumns({"n": F.count("*").over(same), "least_side": F.min("side").over(same), "most_side": F.max("side").over(same)}).where((F.col("n") > 1) & ~one_sided)
-    shared = shared.withColumn("pair", ~F.col("sure") & (F.col("n") <= SHORT_LIST) & (F.col("most_side") < SUMMARY))
+    single = ~F.col("sure") & (F.col("most_side") < SUMMARY)
+    kind = (F.when(F.col("sure"), "sure").when(single & (F.col("n") <= SHORT_LIST), "pair")
+            .when(single & (F.col("n") <= LONG_LIST), "member").otherwise("tied"))
+    name = F.sum(F.pmod(F.xxhash64("node"), F.lit(1 << 48))).over(same)  # lists that share a name by chance are compared as one
+    shared = shared.withColumns({"kind": kind, "name": name})
     reach = F.max("high").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
-    smaller = F.collect_list(F.when(F.col("pair"), F.struct("node", "high"))).over(by_size.rowsBetween(1 - SHORT_LIST, -1))
+    smaller = F.collect_list(F.when(F.col("kind") == "pair", F.struct("node", "high"))).over(by_size.rowsBetween(1 - SHORT_LIST, -1))
     tied = shared.withColumns({"apart": reach.isNull() | (percent * F.col("low") > 100 * reach), "smaller": smaller})
     centre = F.last(F.when(F.col("apart"), F.col("node")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, 0))
     close = F.transform(F.filter("smaller", lambda s: percent * F.col("low") <= 100 * s["high"]), lambda s: s["node"])
-    found = tied.withColumn("centre", centre).select("node", F.explode(F.when(F.col("pair"), close).otherwise(F.array("centre"))).alias("least"), "sure", "pair")
-    return found.where("node != least").distinct()
+    others = F.when(F.col("kind") == "pair", close).when(F.col("kind") == "member", F.array("name")).otherwise(F.array("centre"))
+    found = tied.withColumn("centre", centre).select("node", F.explode(others).alias("least"), "kind")
+    return found.where("kind = 'member' or node != least").distinct()
 
 
 def least_difference(a: bytes, b: bytes) -> int:
@@ -296,6 +305,39 @@ def _maybe_similar(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFram
     return both.mapInArrow(run, "node long, least long")
 
 
+def sketch_groups(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each set, equal for every two that may be similar by their sketches.
+
+    Sets that already have the same number are not compared, so a group of near copies takes few steps.
+    """
+    width = np.array([len(s) for s in sketches])
+    root = np.arange(len(width))
+    if not width.all():  # nothing is known of a set without a sketch
+        return np.zeros_like(root)
+    order = np.argsort(width, kind="stable")
+    for cells in np.unique(width):
+        later = order[np.searchsorted(width[order], cells):]
+        grid = np.stack([np.frombuffer(sketches[k], np.uint8).reshape(-1, cells).sum(0, dtype=np.int32) for k in later])
+        for i in range(int((width == cells).sum())):
+            rest = i + 1 + np.flatnonzero(root[later[i + 1:]] != root[later[i]])
+            apart = np.abs(grid[rest] - grid[i]).sum(1)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[later[rest]] + sizes[later[i]])
+            if near.any():
+                root[np.isin(root, root[later[rest[near]]])] = root[later[i]]
+    return root
+
+
+def _alike(members: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """Links (node, least) that connect those sets of each list that may be similar; ``members`` has node and list."""
+    def link(group: pa.Table) -> pa.Table:
+        node = group["node"].to_numpy()
+        _, first, of = np.unique(sketch_groups(group["sketch"].to_pylist(), group["size"].to_numpy(), percent), return_index=True, return_inverse=True)
+        least = node[first[of]]
+        return pa.table({"node": node[node != least], "least": least[node != least]})
+
+    return members.join(heads.select("node", "sketch", "size"), "node").groupBy("list").applyInArrow(link, "node long, least long")
+
+
 def overlaps(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     """Intersection size of every two of ``count`` sets, by scanning the inverted list of every shared shingle."""
     order = np.argsort(hashes, kind="stable")
@@ -402,10 +444,11 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text", n: in
 
     heads = known.where("size > 0").groupBy("node").agg(F.min("key").alias("key"), F.max("size").alias("size"))
     sketches = profile.where("size > 0").groupBy("node").agg(F.first("sketch").alias("sketch"), F.max("size").alias("size"))
-    loose = linked.where("not sure and not pair").select("node", "least").union(_maybe_similar(linked.where("pair"), sketches, percent))
+    loose = (linked.where("kind = 'tied'").select("node", "least").union(_maybe_similar(linked.where("kind = 'pair'"), sketches, percent))
+             .union(_alike(linked.where("kind = 'member'").select("node", F.col("least").alias("list")), sketches, percent)))
     clusters = components(loose.toDF("a", "b"), "loose-clusters")
     members = stored(heads.join(clusters.select("node", F.col("root").alias("cluster")), "node"), "cluster-members")
-    sure = linked.where("sure").select(F.col("node").alias("a"), F.col("least").alias("b"))
+    sure = linked.where("kind = 'sure'").select(F.col("node").alias("a"), F.col("least").alias("b"))
     groups = components(_verified(docs, members, n, percent).union(sure), "similar-groups")
 
     roots = stored(heads.join(groups, "node", "left").select("node", "key", F.coalesce("root", "node").alias("root")), "group-roots")
